@@ -54,15 +54,15 @@ def global_prefix(df: DataFrame, order_cols: Sequence[str | Column],
         for k in weights:
             run_w[k] += r[f"_t_{k}"] or 0.0
     spark = df.sparkSession
-    off_schema = f"{PID} int, _off_n long, _mid0 long" + "".join(f", _off_{k} double" for k in weights)
+    off_schema = f"{PID} int, _offrows long, _mid0 long" + "".join(f", _off_{k} double" for k in weights)
     off_df = spark.createDataFrame(offsets, off_schema)
     # One row per partition: the broadcast side is bounded by the partition count.
     out = staged.join(F.broadcast(off_df), PID).withColumn(
-        ROW, F.col("_off_n") + F.col("_mid") - F.col("_mid0"))
+        ROW, F.col("_offrows") + F.col("_mid") - F.col("_mid0"))
     if weights:
         w = Window.partitionBy(PID).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
         out = out.withColumns({k: F.col(f"_off_{k}") + F.sum(f"_w_{k}").over(w) for k in weights})
-    drop = ["_mid", "_mid0", "_off_n", PID] + [f"_off_{k}" for k in weights] + [f"_w_{k}" for k in weights]
+    drop = ["_mid", "_mid0", "_offrows", PID] + [f"_off_{k}" for k in weights] + [f"_w_{k}" for k in weights]
     totals = {"rows": float(run_n), **run_w}
     return out.drop(*drop), totals
 
