@@ -22,13 +22,13 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     return (spark.read.schema(RAW_SCHEMAS[name]).option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("nullValue", None).csv(path))
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write a table as a headered, quoted CSV export (the inverse of ``read_csv_export``)."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
