@@ -94,7 +94,12 @@ def model_cv_leaderboard(spark: SparkSession, tables_dir: str, report_dir: str |
     data = training_frame(spark, tables_dir)
     folds = mdl.cross_validate(data, CANDIDATE_FEATURES, mdl.regressor_factories(data))
     board = mdl.leaderboard(spark, folds).checkpoint(eager=True)
-    reporting.write_report(board, report_dir or new_run_dir(spark, "reports"), "model_comparison")
+    out_dir = report_dir or new_run_dir(spark, "reports")
+    stamp = reporting.run_stamp()
+    reporting.write_report(board, out_dir, "model_comparison", stamp)
+    best = mdl.best_models(board)
+    reporting.write_report(spark.createDataFrame([(k, v) for k, v in best.items()], "criterion string, model string"),
+                           out_dir, "best_models", stamp)
     return board
 
 
@@ -109,12 +114,14 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, n_trials: int =
                                        "val_r2 double, val_mae double, fit_time double, best boolean")
 
 
-def fit_final(data: DataFrame, params: dict | None = None, seed: int = 42):
+def fit_final(data: DataFrame, params: dict | None = None, seed: int = 42,
+              features: list[str] | None = None):
     """Fit on train plus validation (validation judges early stopping); metrics for all three splits."""
     split = data.withColumn("_split", mdl.split_column(seed=seed)).withColumn(
         "_is_val", F.col("_split") == "validation").checkpoint(eager=True)
     fit_rows = split.where(F.col("_split") != "test")
-    model = mdl.fit_pipeline(fit_rows, CANDIDATE_FEATURES, mdl.gbt(params or FINAL_PARAMS, seed, "_is_val"))
+    model = mdl.fit_pipeline(fit_rows, features or CANDIDATE_FEATURES,
+                             mdl.gbt(params or FINAL_PARAMS, seed, "_is_val"))
     scored = model.transform(split)
     metrics = mdl.metrics_by(scored, "_split")
     return model, scored, metrics

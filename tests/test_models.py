@@ -80,3 +80,34 @@ def test_zero_fill_handles_nan_infinity_and_absent(spark):
     df = spark.createDataFrame([("o", float("nan"), float("inf"), None)], "order_id string, a double, b double, c double")
     row = mdl.zero_filled(df, ["a", "b", "c", "absent"], y=None).first()
     assert (row["a"], row["b"], row["c"], row["absent"]) == (0.0, 0.0, 0.0, 0.0)
+
+
+def test_linear_cv_matches_closed_form_on_same_folds(spark, data_root):
+    import os
+    from latetrack.operators.orders import CANDIDATE_FEATURES
+    from latetrack.plans.models import training_frame
+    data = training_frame(spark, os.path.join(data_root, "sf0.01"))
+    folds = mdl.cross_validate(data, CANDIDATE_FEATURES,
+                               {"linear_regression": mdl.regressor_factories(data)["linear_regression"]})
+    spark_mae = np.mean([r["test"]["mae"] for r in folds])
+    rows = data.select(mdl.fold_column(5, 42).alias("f"), mdl.LABEL, *CANDIDATE_FEATURES).collect()
+    f = np.array([r["f"] for r in rows])
+    y = np.array([r[mdl.LABEL] for r in rows])
+    X = np.column_stack([np.ones(len(rows))] + [np.array([r[c] for r in rows]) for c in CANDIDATE_FEATURES])
+    maes = []
+    for k in range(5):
+        tr, te = f != k, f == k
+        beta = np.linalg.lstsq(X[tr], y[tr], rcond=None)[0]
+        maes.append(np.mean(np.abs(y[te] - X[te] @ beta)))
+    assert abs(spark_mae - np.mean(maes)) <= 0.02 * np.mean(maes)
+
+
+def test_final_fit_beats_training_mean_on_a_planted_signal(spark):
+    from latetrack.plans.models import fit_final
+    df, _ = _planted(spark, n=1500)
+    data = mdl.zero_filled(df, ["x1", "x2"])
+    model, scored, metrics = fit_final(data, features=["x1", "x2"])
+    train_mean = scored.where("_split = 'train'").agg(F.avg(mdl.LABEL)).first()[0]
+    test = scored.where("_split = 'test'")
+    base = test.agg(F.avg(F.abs(F.col(mdl.LABEL) - F.lit(train_mean)))).first()[0]
+    assert metrics["test"]["mae"] < base
