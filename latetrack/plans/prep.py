@@ -158,3 +158,55 @@ SELECT feature, null_count, null_pct, std, coalesce(std < 0.01, false) AS low_st
   coalesce(corr_rank <= 10 AND abs_corr IS NOT NULL, false) AS in_top10
 FROM r
 """
+
+ONE_HOT_ENCODING_SQL = f"""
+WITH {CANDIDATES_CTE},
+d AS (SELECT m.order_id, m.order_status, cp.product_category_name, pay.payment_type, c.customer_state,
+        s.seller_state, c.customer_city, s.seller_city
+      FROM master m LEFT JOIN shop_customers c USING (customer_id) LEFT JOIN fi USING (order_id)
+      LEFT JOIN cp ON cp.product_id = fi.product_id LEFT JOIN sellers s ON s.seller_id = fi.seller_id
+      LEFT JOIN pay ON pay.order_id = m.order_id),
+l AS (SELECT * FROM d UNPIVOT (v FOR source_column IN (order_status, product_category_name, payment_type,
+        customer_state, seller_state, customer_city, seller_city))),
+st AS (SELECT source_column, min(v) AS ref, count(DISTINCT v) AS n FROM l GROUP BY 1)
+SELECT order_id, source_column, source_column || '_' || v AS indicator
+FROM l JOIN st USING (source_column)
+WHERE v <> ref AND (source_column NOT IN ('customer_city', 'seller_city') OR n <= 50)
+"""
+
+_PAIRWISE_RANK_CTE = f"""{CANDIDATES_CTE},
+lv AS (SELECT * FROM cand UNPIVOT INCLUDE NULLS (v FOR feature IN ({', '.join(_FEATS)}))),
+corr AS (SELECT feature, CASE WHEN stddev_samp(CASE WHEN v IS NOT NULL THEN Delayed_time END) * stddev_samp(v) > 0
+           THEN abs(covar_samp(v, CASE WHEN v IS NOT NULL THEN Delayed_time END)
+                / (stddev_samp(CASE WHEN v IS NOT NULL THEN Delayed_time END) * stddev_samp(v))) END AS c
+         FROM lv GROUP BY 1),
+ranked AS (SELECT feature, row_number() OVER (ORDER BY c DESC, feature) AS r FROM corr WHERE c IS NOT NULL)
+"""
+
+INTERACTION_FEATURES_SQL = f"""
+WITH {_PAIRWISE_RANK_CTE},
+top AS (SELECT * FROM ranked WHERE r <= 10),
+pairs AS (SELECT a.feature AS fa, b.feature AS fb FROM top a JOIN top b ON a.r < b.r)
+SELECT x.order_id, p.fa || '_x_' || p.fb AS feature, x.v * y.v AS value
+FROM pairs p JOIN lv x ON x.feature = p.fa JOIN lv y ON y.feature = p.fb AND y.order_id = x.order_id
+UNION ALL
+SELECT x.order_id, p.fa || '_div_' || p.fb AS feature,
+  CASE WHEN x.v IS NULL OR y.v IS NULL THEN NULL WHEN y.v = 0 THEN 0.0 ELSE x.v / y.v END AS value
+FROM pairs p JOIN lv x ON x.feature = p.fa JOIN lv y ON y.feature = p.fb AND y.order_id = x.order_id
+"""
+
+POLYNOMIAL_FEATURES_SQL = f"""
+WITH {_PAIRWISE_RANK_CTE}
+SELECT lv.order_id, lv.feature || '_squared' AS feature, lv.v * lv.v AS value
+FROM lv JOIN ranked USING (feature) WHERE r <= 5
+UNION ALL
+SELECT lv.order_id, lv.feature || '_cubed' AS feature, lv.v * lv.v * lv.v AS value
+FROM lv JOIN ranked USING (feature) WHERE r <= 5
+"""
+
+TRAIN_VALID_TEST_SPLIT_SQL = f"""
+WITH {MASTER_CTE},
+h AS (SELECT order_id, ('0x' || substr(md5('42:' || order_id), 1, 8))::BIGINT / 4294967296.0 AS u FROM master)
+SELECT order_id, CASE WHEN u < 0.6 THEN 'train' WHEN u < 0.8 THEN 'validation' ELSE 'test' END AS split
+FROM h WHERE (SELECT count(*) FROM master) >= 100
+"""

@@ -307,3 +307,23 @@ LATEST_RUN_PER_MODEL_SQL = f"""WITH {_RUNS_CTE},
 k AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY timestamp DESC, filename) AS rn FROM h)
 SELECT model_name, timestamp, mae_test, rmse_test, r2_test FROM k WHERE rn = 1
 """
+
+FIXED_SIZE_SAMPLE_SQL = f"""
+WITH {MASTER_CTE}
+SELECT order_id, Delayed_time FROM master
+ORDER BY ('0x' || substr(md5('42:' || order_id), 1, 8))::BIGINT, order_id LIMIT 5000
+"""
+
+BOX_SUMMARY_SQL = f"""
+WITH {_SLA_CTE},
+x AS (SELECT 'promised' AS series, promised AS x FROM s WHERE promised IS NOT NULL
+      UNION ALL SELECT 'real', real FROM s WHERE real IS NOT NULL),
+q AS (SELECT series, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+        quantile_cont(x, 0.75) AS q3, avg(x) AS mean FROM x GROUP BY 1),
+w AS (SELECT q.series, min(x.x) FILTER (WHERE x.x >= q1 - 1.5 * (q3 - q1)) AS lw,
+        max(x.x) FILTER (WHERE x.x <= q3 + 1.5 * (q3 - q1)) AS uw
+      FROM q JOIN x USING (series) GROUP BY 1)
+SELECT q.series, q.n, q1, median, q3, q3 - q1 AS iqr, lw AS lower_whisker, uw AS upper_whisker,
+  (SELECT count(*) FROM x WHERE x.series = q.series AND (x.x < lw OR x.x > uw)) AS outliers, mean
+FROM q JOIN w USING (series)
+"""

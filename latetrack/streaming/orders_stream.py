@@ -125,3 +125,42 @@ def streaming_seller_violations(spark: SparkSession, tables_dir: str) -> DataFra
     q.awaitTermination()
     return spark.read.parquet(f"{run}/sellers").select("seller_id", "delivered_orders", "violations",
                                                       "violation_rate")
+
+
+def _parse_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
+
+
+_COUNTED_CTE = f"""
+c AS (SELECT DISTINCT order_id, {_parse_sql('order_purchase_timestamp')} AS p, {_parse_sql('order_approved_at')} AS a,
+        {_parse_sql('order_delivered_customer_date')} AS d, {_parse_sql('order_estimated_delivery_date')} AS e
+      FROM shop_orders
+      WHERE order_status = 'delivered' AND order_id IS NOT NULL AND customer_id IS NOT NULL
+        AND order_purchase_timestamp IS NOT NULL AND order_approved_at IS NOT NULL
+        AND order_delivered_carrier_date IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+        AND order_estimated_delivery_date IS NOT NULL)
+"""
+
+# Reference SQL (DuckDB) for the final state of the two running aggregates after the whole table.
+STREAMING_DAILY_LATE_RATE_SQL = f"""
+WITH {_COUNTED_CTE},
+y AS (SELECT CAST(p AS DATE) AS purchase_date,
+        CAST(floor(date_diff('microsecond', e, d) / 86400000000.0) AS BIGINT) AS y
+      FROM c WHERE p IS NOT NULL AND d IS NOT NULL AND e IS NOT NULL)
+SELECT purchase_date, count(*) AS delivered_orders, CAST(sum(CASE WHEN y > 0 THEN 1 ELSE 0 END) AS BIGINT)
+  AS late_orders, 100.0 * sum(CASE WHEN y > 0 THEN 1 ELSE 0 END) / count(*) AS late_rate, avg(y) AS avg_delay
+FROM y GROUP BY 1
+"""
+
+STREAMING_SELLER_VIOLATIONS_SQL = f"""
+WITH {_COUNTED_CTE},
+fi AS (SELECT order_id, arg_min(seller_id, order_item_id) AS seller_id FROM order_items
+       WHERE order_item_id IS NOT NULL GROUP BY 1),
+v AS (SELECT fi.seller_id, date_diff('microsecond', a, d) / 86400000000.0
+        - date_diff('microsecond', a, e) / 86400000000.0 AS dev
+      FROM c JOIN fi USING (order_id) WHERE a IS NOT NULL AND d IS NOT NULL AND e IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders, CAST(sum(CASE WHEN dev > 0 THEN 1 ELSE 0 END) AS BIGINT)
+  AS violations, 100.0 * sum(CASE WHEN dev > 0 THEN 1 ELSE 0 END) / count(*) AS violation_rate
+FROM v GROUP BY 1
+"""
