@@ -116,34 +116,84 @@ def rolling_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[st
     return blocks.withColumns(cols).where(~F.col("_copy")).drop("_block", "_copy", ROW)
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float]) -> dict[str, float | None]:
-    """Exact quantiles with linear interpolation between order statistics.
+# Largest (column, value) histogram finished on the driver; larger ones stay distributed.
+LOCAL_HISTOGRAM_ROWS = 200_000
 
-    Works on the histogram of distinct values, which is partially aggregated before
-    the shuffle, then locates ranks on its global running count. Returns
-    ``{name: value}``; NULLs are ignored and an empty input gives NULLs.
-    """
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    cum, totals = global_prefix(hist, [value], {"_cum": F.col("_c").cast("double")})
-    n = int(totals["_cum"])
+
+def _interpolate(levels: list[tuple[float, int]], qs: dict[str, float]) -> dict[str, float | None]:
+    """Quantiles with linear interpolation from sorted (value, count) levels."""
+    n = sum(c for _, c in levels)
     if n == 0:
         return {k: None for k in qs}
-    exprs = []
-    ranks = {}
+    cum, run = [], 0
+    for _, c in levels:
+        run += c
+        cum.append(run)
+
+    def at(rank: int) -> float:
+        lo, hi = 0, len(cum) - 1
+        while lo < hi:
+            mid = (lo + hi) // 2
+            if cum[mid] > rank:
+                hi = mid
+            else:
+                lo = mid + 1
+        return float(levels[lo][0])
+
+    out = {}
     for name, q in qs.items():
         pos = q * (n - 1)
         lo, hi = int(pos // 1), int(-(-pos // 1))
-        ranks[name] = (lo, hi, pos - lo)
-        exprs += [F.min(F.when(F.col("_cum") > lo, F.col(value))).alias(f"{name}_lo"),
-                  F.min(F.when(F.col("_cum") > hi, F.col(value))).alias(f"{name}_hi")]
-    row = cum.agg(*exprs).collect()[0]
+        a, b = at(lo), at(hi)
+        out[name] = a + (b - a) * (pos - lo)
+    return out
+
+
+def _distributed_quantiles(hist: DataFrame, qs: dict[str, float]) -> dict[str, dict[str, float | None]]:
+    """Per-column quantiles from a (column, value, count) histogram too large for the driver."""
+    cum = keyed_prefix(hist, ["_col"], ["_v"], {"_cum": F.col("_c").cast("double")})
+    n = hist.groupBy("_col").agg(F.sum("_c").alias("_n"))
+    cum = cum.join(n, "_col")
+    exprs = []
+    for name, q in qs.items():
+        pos = F.lit(q) * (F.col("_n") - 1)
+        exprs += [F.min(F.when(F.col("_cum") > F.floor(pos), F.col("_v"))).alias(f"{name}_a"),
+                  F.min(F.when(F.col("_cum") > F.ceil(pos), F.col("_v"))).alias(f"{name}_b"),
+                  F.first(pos - F.floor(pos)).alias(f"{name}_f")]
     out = {}
-    for name, (lo, hi, frac) in ranks.items():
-        a, b = float(row[f"{name}_lo"]), float(row[f"{name}_hi"])
-        out[name] = a + (b - a) * frac
+    for r in cum.groupBy("_col").agg(*exprs).collect():
+        out[r["_col"]] = {k: float(r[f"{k}_a"]) + (float(r[f"{k}_b"]) - float(r[f"{k}_a"])) * r[f"{k}_f"]
+                          for k in qs}
     return out
 
 
+def column_quantiles(df: DataFrame, columns: Sequence[str], qs: dict[str, float],
+                     local_rows: int = LOCAL_HISTOGRAM_ROWS) -> dict[str, dict[str, float | None]]:
+    """Exact quantiles (linear interpolation) of several numeric columns in one pass.
+
+    The (column, value) histogram is built with a map-side-combined aggregate. When it
+    has at most ``local_rows`` rows, a size that is checked by fetching one row more,
+    it is finished on the driver; otherwise ranks are located on a range-sorted running
+    count without leaving the cluster. NULLs are ignored; an empty column gives NULLs.
+    """
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in columns])))
+    hist = long.where(F.col("_v").isNotNull()).groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    rows = hist.limit(local_rows + 1).collect()
+    if len(rows) <= local_rows:
+        by_col: dict[str, list[tuple[float, int]]] = {c: [] for c in columns}
+        for r in rows:
+            by_col[r["_col"]].append((r["_v"], r["_c"]))
+        return {c: _interpolate(sorted(v), qs) for c, v in by_col.items()}
+    found = _distributed_quantiles(hist, qs)
+    return {c: found.get(c, {k: None for k in qs}) for c in columns}
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float]) -> dict[str, float | None]:
+    """Exact quantiles of one column with linear interpolation between order statistics."""
+    return column_quantiles(df, [value], qs)[value]
+
+
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: dict[str, float]) -> DataFrame:
     """Exact per-group quantiles (linear interpolation) for values with few distinct levels.
 

@@ -2,7 +2,7 @@
 interaction and power features, robust scaling, profiles and mutual information.
 
 Statistics over many columns are computed in one aggregate; per-feature exact
-quantiles run on one range-sorted (feature, value) histogram.
+quantiles come from one (feature, value) histogram.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latetrack.operators.ordering import keyed_prefix
+from latetrack.operators.ordering import column_quantiles
 from latetrack.operators.orders import TARGET
 
 LOW_STD_THRESHOLD = 0.01
@@ -41,35 +41,6 @@ def abs_corr(x: str | Column, y: str | Column) -> Column:
     return F.abs(F.when(den > 0, F.covar_samp(xs, ys) / den))
 
 
-def _unpivot(df: DataFrame, ids: Sequence[str], features: Sequence[str], value: str = "value") -> DataFrame:
-    return df.select(*ids, F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias(value)) for f in features])))
-
-
-def feature_quantiles(df: DataFrame, features: Sequence[str], qs: dict[str, float]) -> DataFrame:
-    """Exact quantiles (linear interpolation) of many features at once: one row per feature.
-
-    The (feature, value) histogram is map-side combined, then numbered within each
-    feature on one range-sorted pass, so a feature with many distinct values is spread
-    over many tasks.
-    """
-    long = _unpivot(df, [], features).where(F.col("value").isNotNull())
-    hist = long.groupBy("feature", "value").agg(F.count(F.lit(1)).cast("double").alias("_c"))
-    cum = keyed_prefix(hist, ["feature"], ["value"], {"_cum": F.col("_c")})
-    n = hist.groupBy("feature").agg(F.sum("_c").alias("_n"))
-    cum = cum.join(n, "feature")
-    exprs = []
-    for name, q in qs.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        exprs += [F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias(f"_{name}_a"),
-                  F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias(f"_{name}_b"),
-                  F.first(pos - lo).alias(f"_{name}_f")]
-    agg = cum.groupBy("feature").agg(*exprs)
-    return agg.select("feature", *[
-        (F.col(f"_{k}_a") + (F.col(f"_{k}_b") - F.col(f"_{k}_a")) * F.col(f"_{k}_f")).alias(k) for k in qs])
-
-
 def one_hot_indicators(df: DataFrame, columns: Sequence[str], optional: Sequence[str] = (),
                        max_levels: int = 50, key: str = "order_id") -> DataFrame:
     """Sparse one-hot encoding: one (key, source_column, indicator) row per value set to 1.
@@ -187,12 +158,11 @@ def long_features(df: DataFrame, columns: dict[str, Column], key: str = "order_i
 
 def robust_scale(df: DataFrame, features: Sequence[str], key: str = "order_id") -> DataFrame:
     """``(x - median) / IQR`` per feature, the IQR replaced by 1 when it is 0; NULL stays NULL."""
-    q = feature_quantiles(df, features, {"p25": 0.25, "median": 0.5, "p75": 0.75}).collect()
-    stats = {r["feature"]: r for r in q}
+    stats = column_quantiles(df, features, {"p25": 0.25, "median": 0.5, "p75": 0.75})
     cols = []
     for f in features:
         r = stats.get(f)
-        if r is None:
+        if r is None or r["median"] is None:
             cols.append(F.col(f).cast("double").alias(f))
             continue
         iqr = r["p75"] - r["p25"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latetrack.functions.expressions import band_right_closed, days_between
-from latetrack.operators.ordering import exact_quantiles
+from latetrack.operators.ordering import column_quantiles, exact_quantiles
 
 APPROVED = "order_approved_at"
 PURCHASED = "order_purchase_timestamp"
@@ -73,9 +73,10 @@ def sla_summary(sla: DataFrame) -> DataFrame:
         F.coalesce(F.avg(F.when(dev > 0, dev)), F.lit(0.0)).alias("avg_violation_days"),
         F.coalesce(F.max(F.when(dev > 0, dev)), F.lit(0.0)).alias("max_violation_days"),
     )
-    meds = {k: exact_quantiles(done, c, {"m": 0.5})["m"] for k, c in [
-        ("median_sla_promised", "sla_promised_days"), ("median_delivery_real", "delivery_time_real_days"),
-        ("median_deviation", "sla_deviation_days")]}
+    q = column_quantiles(done, ["sla_promised_days", "delivery_time_real_days", "sla_deviation_days"], {"m": 0.5})
+    meds = {"median_sla_promised": q["sla_promised_days"]["m"],
+            "median_delivery_real": q["delivery_time_real_days"]["m"],
+            "median_deviation": q["sla_deviation_days"]["m"]}
     t = F.col("total_completed")
     return agg.select(
         "total_completed", "on_time_count", "violated_count",

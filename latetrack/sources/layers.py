@@ -6,11 +6,11 @@ transactions, so one writer per table is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from latetrack.operators.cleaning import clean_table
+from latetrack.operators.cleaning import clean_table, kept_rows
 from latetrack.sources.tables import RAW_SCHEMAS, TABLE_KEYS
 
 
@@ -32,10 +32,20 @@ def write_csv_export(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system that serves the path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_table(spark: SparkSession, layer_dir: str, name: str) -> DataFrame | None:
-    """A stored layer table, or ``None`` when it has never been written."""
+    """A stored layer table, or ``None`` when it has never been written (or holds no data file)."""
+    path = f"{layer_dir}/{name}"
+    if not path_exists(spark, path):
+        return None
     try:
-        return spark.read.parquet(f"{layer_dir}/{name}")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
@@ -49,6 +59,8 @@ def land_sources(spark: SparkSession, inputs: dict[str, tuple[str, str]], source
     """
     rows = []
     for name, (path, fmt) in inputs.items():
+        if not path_exists(spark, path):
+            continue
         try:
             if fmt == "csv":
                 df = read_csv_export(spark, path, name)
@@ -74,23 +86,26 @@ def load_bronze_table(spark: SparkSession, name: str, source: DataFrame, bronze_
 
     Keys match NULL to NULL. Rows repeated within the run are all appended; changed rows
     whose key is already loaded are ignored. A table without a key is appended whole.
+    Source and kept rows are counted in one aggregate, and appended rows are counted by
+    an observation taken during the write, so the new rows are computed exactly once.
+    The anti join lists the bronze files when it is planned, before the append starts.
     """
     keys = TABLE_KEYS.get(name)
-    source_records = source.count()
+    counts = source.agg(F.count(F.lit(1)).alias("n"), F.count_if(kept_rows(name, source)).alias("kept")).first()
+    source_records, kept = counts["n"], counts["kept"]
     if source_records == 0:
         return {"table": name, "source_records": 0, "cleaned_records": 0, "existing_records": 0,
                 "new_records": 0, "loaded_records": 0, "status": "empty_source"}
     cleaned = clean_table(name, source)
-    cleaned_count = cleaned.count()
     existing = read_table(spark, bronze_dir, name)
     existing_records = existing.select(*keys).distinct().count() if (existing is not None and keys) else 0
     new = _null_safe_anti(cleaned, existing, keys) if (existing is not None and keys) else cleaned
     stamp = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
-    new = new.withColumns({"ingestion_date": stamp, "source_table": F.lit(name)}).checkpoint(eager=True)
-    new_records = new.count()
-    if new_records:
-        new.write.mode("append").parquet(f"{bronze_dir}/{name}")
-    return {"table": name, "source_records": source_records, "cleaned_records": source_records - cleaned_count,
+    new = new.withColumns({"ingestion_date": stamp, "source_table": F.lit(name)})
+    seen = Observation(f"bronze_{name}")
+    new.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(f"{bronze_dir}/{name}")
+    new_records = int(seen.get.get("rows", 0))
+    return {"table": name, "source_records": source_records, "cleaned_records": source_records - kept,
             "existing_records": existing_records, "new_records": new_records, "loaded_records": new_records,
             "status": "success" if new_records else "up_to_date"}
 
