@@ -78,33 +78,39 @@ def rolling_delay(df: DataFrame, key: str | None, windows: dict[str, int], with_
     return out
 
 
-def point_in_time_seller_history(df: DataFrame, y: str = TARGET) -> DataFrame:
+def point_in_time_seller_history(df: DataFrame, y: str = TARGET, probes: DataFrame | None = None) -> DataFrame:
     """Each order's seller record from orders delivered strictly before this order's purchase.
 
-    Delivery events and purchase probes are merged into one time line per seller; on equal
-    times the probe sorts first, so an equal delivery time is excluded. Running counts and
-    sums over events give count, mean, sample std and late share; the order's own outcome
-    is subtracted if it was (oddly) delivered before it was purchased.
+    ``df`` holds the delivered orders whose outcomes form the history; ``probes`` (by
+    default the same orders) holds ``order_id, seller_id`` and the purchase time of the
+    orders to describe, for example open orders at scoring time. Delivery events and
+    purchase probes are merged into one time line per seller; on equal times the probe
+    sorts first, so an equal delivery time is excluded. Running counts and sums over
+    events give count, mean, sample std and late share; an order's own outcome is
+    subtracted if it was (oddly) delivered before it was purchased.
     """
     base = df.where(F.col("seller_id").isNotNull()).select(
         "order_id", "seller_id", ORDER_TIME, "order_delivered_customer_date", y)
+    asked = base if probes is None else probes.where(F.col("seller_id").isNotNull()).select(
+        "order_id", "seller_id", ORDER_TIME)
     yv = F.col(y).cast("double")
     events = base.select("seller_id", F.col("order_delivered_customer_date").alias("_t"),
                          F.lit(1).alias("_kind"), F.col("order_id").alias("_oid"),
                          F.lit(None).cast("string").alias("order_id"),
                          F.lit(1.0).alias("_e"), yv.alias("_y"), (yv * yv).alias("_yy"),
                          F.when(F.col(y) > 0, 1.0).otherwise(0.0).alias("_late"))
-    probes = base.select("seller_id", F.col(ORDER_TIME).alias("_t"), F.lit(0).alias("_kind"),
+    marks = asked.select("seller_id", F.col(ORDER_TIME).alias("_t"), F.lit(0).alias("_kind"),
                          F.col("order_id").alias("_oid"), "order_id",
                          F.lit(0.0).alias("_e"), F.lit(0.0).alias("_y"), F.lit(0.0).alias("_yy"),
                          F.lit(0.0).alias("_late"))
-    line = events.where(F.col("_t").isNotNull()).unionByName(probes)
+    line = events.where(F.col("_t").isNotNull()).unionByName(marks)
     sums = {"n": F.col("_e"), "s": F.col("_y"), "ss": F.col("_yy"), "l": F.col("_late")}
     pref = keyed_prefix(line, ["seller_id"], ["_t", "_kind", "_oid"], sums)
     pref = pref.where(F.col("_kind") == 0).select("order_id", "seller_id", "n", "s", "ss", "l")
-    own = base.select("order_id", ORDER_TIME, "order_delivered_customer_date", yv.alias("_oy"))
-    own_before = F.col("order_delivered_customer_date") < F.col(ORDER_TIME)
-    j = pref.join(own, "order_id").withColumns({
+    own = base.select("order_id", "order_delivered_customer_date", yv.alias("_oy"))
+    probe_t = asked.select("order_id", ORDER_TIME)
+    own_before = F.coalesce(F.col("order_delivered_customer_date") < F.col(ORDER_TIME), F.lit(False))
+    j = pref.join(probe_t, "order_id").join(own, "order_id", "left").withColumns({
         "n": F.col("n") - F.when(own_before, 1.0).otherwise(0.0),
         "s": F.col("s") - F.when(own_before, F.col("_oy")).otherwise(0.0),
         "ss": F.col("ss") - F.when(own_before, F.col("_oy") * F.col("_oy")).otherwise(0.0),

@@ -37,7 +37,8 @@ def forest_importance_ranking(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # Order-level features that are known when an order is placed or shipped; the delivery
-# outcome and anything derived from it are left out.
+# outcome and anything derived from it are left out. Seller history is point in time
+# (outcomes delivered before the purchase), so it carries no future information.
 FUSION_FEATURES = CANDIDATE_FEATURES + [
     "purchase_hour", "purchase_quarter", "is_weekend_purchase", "is_night_purchase", "is_holiday_season",
     "days_to_approve", "days_to_carrier", "estimated_delivery_days", "days_in_transit_estimated",
@@ -46,20 +47,25 @@ FUSION_FEATURES = CANDIDATE_FEATURES + [
     "freight_ratio", "avg_shipping_cost_per_kg", "is_multi_category_order", "is_heavy_order",
     "is_expensive_order", "shipping_distance_km", "same_state", "is_interstate", "num_payment_methods",
     "payment_delay_risk", "has_multiple_payment_methods", "installment_ratio", "is_high_value_order",
-    "num_previous_orders", "avg_previous_delay_rate", "customer_city_order_count",
+    "num_previous_orders", "customer_city_order_count",
     "distance_per_estimated_day", "items_per_estimated_day", "freight_per_estimated_day", "price_per_weight",
+    "prior_orders", "prior_avg_delay", "prior_std_delay", "prior_late_rate",
 ]
 
 
 def fusion_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master orders with the candidate features and the feature-table columns."""
+    from latetrack.operators.history import point_in_time_seller_history
+    from latetrack.operators.orders import master_orders
     from latetrack.plans.features import build_features_table
     t = Tables(spark, tables_dir)
     base = candidate_frame(t.orders, t.items, t.products, t.payments)
     feats = build_features_table(t)
     extra = [c for c in FUSION_FEATURES if c not in CANDIDATE_FEATURES]
-    renamed = feats.select("order_id", *[F.col(c).alias(c) for c in extra if c in feats.columns])
-    return base.join(renamed, "order_id", "left").checkpoint(eager=True)
+    table_cols = feats.select("order_id", *[c for c in extra if c in feats.columns])
+    sold = master_orders(t.orders).join(first_items(t.items).select("order_id", "seller_id"), "order_id")
+    history = point_in_time_seller_history(sold).drop("seller_id")
+    return base.join(table_cols, "order_id", "left").join(history, "order_id", "left").checkpoint(eager=True)
 
 
 def rank_fusion(df: DataFrame, features: list[str], threshold: float = 0.003, top_n: int = 120) -> DataFrame:
@@ -133,16 +139,18 @@ def _scored_output(scored: DataFrame) -> DataFrame:
         "prediction_error_abs", F.abs(F.col("prediction_error")))
 
 
-def train_and_save(spark: SparkSession, tables_dir: str, models_dir: str, report_dir: str, params=None):
+def train_and_save(spark: SparkSession, tables_dir: str, models_dir: str, report_dir: str, params=None,
+                   data: DataFrame | None = None, features: list[str] | None = None):
     """Final fit, bundle save and run-stamped metrics file; ``None`` below the minimum row count."""
-    data = training_frame(spark, tables_dir)
+    data = training_frame(spark, tables_dir) if data is None else data
+    features = features or CANDIDATE_FEATURES
     if data.limit(MIN_TRAIN_ROWS).count() < MIN_TRAIN_ROWS:
         return None
-    model, scored, metrics = fit_final(data, params)
+    model, scored, metrics = fit_final(data, params, features=features)
     stamp = reporting.run_stamp()
-    path = mdl.save_bundle(spark, model, models_dir, CANDIDATE_FEATURES, metrics, "boosted_trees", stamp)
+    path = mdl.save_bundle(spark, model, models_dir, features, metrics, "boosted_trees", stamp)
     doc = {"boosted_trees_final": {"train": metrics.get("train"), "validation": metrics.get("validation"),
-                                   "test": metrics.get("test"), "n_features": len(CANDIDATE_FEATURES),
+                                   "test": metrics.get("test"), "n_features": len(features),
                                    "best_params": params or FINAL_PARAMS}, "timestamp": stamp}
     spark.createDataFrame([(f"model_metrics_{stamp}.json", json.dumps(doc))], "file_name string, content string") \
         .coalesce(1).write.mode("overwrite").json(f"{report_dir}/model_metrics_{stamp}")
@@ -250,13 +258,18 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backtest(spark: SparkSession, tables_dir: str, report_dir: str | None = None, months: int = 3) -> DataFrame:
     """Train on orders purchased before the last ``months`` months and validate on those months."""
-    data = training_frame(spark, tables_dir)
+    return backtest_frame(training_frame(spark, tables_dir), CANDIDATE_FEATURES, report_dir, months)
+
+
+def backtest_frame(data: DataFrame, features: list[str], report_dir: str | None = None, months: int = 3,
+                   params: dict | None = None) -> DataFrame:
+    """Hold out the last ``months`` months of a prepared frame, fit on the rest and report the errors."""
     latest = data.agg(F.max("order_purchase_timestamp")).collect()[0][0]
     cut = evaluation._shift_months(latest, -months)
     ts = F.col("order_purchase_timestamp")
     earlier = data.where(ts < F.lit(cut).cast("timestamp_ntz"))
     holdout = data.where(ts >= F.lit(cut).cast("timestamp_ntz"))
-    model, _, metrics = fit_final(earlier)
+    model, _, metrics = fit_final(earlier, params, features=features)
     scored = model.transform(holdout).withColumnRenamed("prediction", "Delayed_time_predicted")
     scored = scored.drop(mdl.FEATURES_COL).checkpoint(eager=True)
     tables = reporting.backtest_tables(scored, report_dir)
@@ -271,7 +284,9 @@ def backtest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master table, features, selection, comparison, tuning, final fit, reports, publish and backtest.
 
-    Returns one row per stage with its row count or headline metric.
+    The models of this run use the fused selection of order-level features (including
+    point-in-time seller history). Returns one row per stage with its row count or
+    headline metric.
     """
     from latetrack.plans.features import publish_features_table
     from latetrack.plans.orders import publish_master_table
@@ -282,17 +297,26 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages.append(("master_table", float(summary["rows"]), "rows"))
     feats, _ = publish_features_table(spark, tables_dir, gold)
     stages.append(("features_table", float(feats.count()), "rows"))
-    fusion = rank_fusion(fusion_frame(spark, tables_dir), FUSION_FEATURES)
-    stages.append(("selected_features", float(fusion.where("selected").count()), "features"))
-    board = model_cv_leaderboard(spark, tables_dir, reports_dir)
+    frame = fusion_frame(spark, tables_dir)
+    fusion = rank_fusion(frame, FUSION_FEATURES).checkpoint(eager=True)
+    reporting.write_report(fusion, reports_dir, "feature_selection")
+    selected = [r["feature"] for r in fusion.where("selected").orderBy("mean_rank", "feature").collect()]
+    stages.append(("selected_features", float(len(selected)), "features"))
+    data = mdl.zero_filled(frame.select("order_id", "order_purchase_timestamp", TARGET, *selected),
+                           selected).checkpoint(eager=True)
+    folds = mdl.cross_validate(data, selected, mdl.regressor_factories(data))
+    board = mdl.leaderboard(spark, folds).checkpoint(eager=True)
+    reporting.write_report(board, reports_dir, "model_comparison")
     stages.append(("cv_best_test_mae", float(board.first()["test_mae_mean"]), "days"))
-    trials = mdl.random_search(training_frame(spark, tables_dir), CANDIDATE_FEATURES, 3)
+    trials = mdl.random_search(data, selected, 3)
     best = max(trials, key=lambda r: (r["val_r2"] if r["val_r2"] is not None else float("-inf"), -r["trial"]))
     stages.append(("search_best_val_r2", float(best["val_r2"] or 0.0), "r2"))
-    out = train_and_save(spark, tables_dir, models_dir, reports_dir, best)
+    out = train_and_save(spark, tables_dir, models_dir, reports_dir, best, data=data, features=selected)
     if out is not None:
-        _, scored, metrics, _ = out
+        model, scored, metrics, _ = out
         stages.append(("final_test_mae", float(metrics["test"]["mae"]), "days"))
+        ranked = prep.rank_table(mdl.importances(model, selected), "importance", spark)
+        reporting.write_report(ranked, reports_dir, "feature_importance")
         s = _scored_output(scored).join(master.select("order_id", "review_score", "customer_state", "payment_type",
                                                       "price"), "order_id", "left")
         o = unique_clean_orders(Tables(spark, tables_dir).orders).select(
@@ -304,7 +328,7 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
         reporting.sla_report(s, reports_dir)
         stages.append(("sla_report", 1.0, "written"))
     try:
-        bt = backtest(spark, tables_dir, reports_dir).first()
+        bt = backtest_frame(data, selected, reports_dir, params=best).first()
         stages.append(("backtest_mae", float(bt["mae"]) if bt["mae"] is not None else None, "days"))
     except Exception as exc:
         stages.append(("backtest_failed", None, type(exc).__name__))
