@@ -267,3 +267,51 @@ def test_global_prefix_survives_repartitioning(spark):
         out, totals = global_prefix(df.repartition(parts), ["i"], {"c": F.col("w")})
         assert totals["rows"] == 300
         assert all(r["_row"] == r["i"] and r["c"] == r["i"] + 1 for r in out.collect())
+
+
+def test_distributed_quantiles_equal_local_finish(spark):
+    from latetrack.operators.ordering import column_quantiles
+    rng = np.random.default_rng(11)
+    rows = [(float(a), float(b) if i % 7 else None) for i, (a, b) in
+            enumerate(zip(rng.normal(size=500).round(2), rng.integers(0, 20, size=500)))]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(4)
+    qs = {"p10": 0.1, "p50": 0.5, "p95": 0.95}
+    local = column_quantiles(df, ["a", "b"], qs)
+    spread = column_quantiles(df, ["a", "b"], qs, local_rows=0)
+    for c in ("a", "b"):
+        vals = [r[0 if c == "a" else 1] for r in rows if r[0 if c == "a" else 1] is not None]
+        for k, q in qs.items():
+            assert abs(local[c][k] - float(np.quantile(vals, q))) < 1e-9
+            assert abs(spread[c][k] - local[c][k]) < 1e-9
+
+
+def test_point_in_time_history_for_separate_probes(spark):
+    t0 = dt.datetime(2022, 1, 1)
+    events = spark.createDataFrame(
+        [("e1", "s", t0, t0 + dt.timedelta(days=2), 1), ("e2", "s", t0, t0 + dt.timedelta(days=5), 4),
+         ("e3", "s", t0, t0 + dt.timedelta(days=9), -1)],
+        "order_id string, seller_id string, order_purchase_timestamp timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, Delayed_time bigint")
+    probes = spark.createDataFrame(
+        [("p1", "s", t0 + dt.timedelta(days=5)), ("p2", "s", t0 + dt.timedelta(days=10)), ("p3", "s", t0)],
+        "order_id string, seller_id string, order_purchase_timestamp timestamp_ntz")
+    out = {r["order_id"]: r for r in history.point_in_time_seller_history(events, probes=probes).collect()}
+    assert out["p1"]["prior_orders"] == 1 and out["p1"]["prior_avg_delay"] == 1.0
+    assert out["p2"]["prior_orders"] == 3 and abs(out["p2"]["prior_late_rate"] - 2 / 3) < 1e-12
+    assert out["p3"]["prior_orders"] == 0 and out["p3"]["prior_avg_delay"] is None
+
+
+def test_seller_violation_stream_counts_each_order_once(spark):
+    import tempfile
+    from latetrack.streaming import orders_stream
+    root = tempfile.mkdtemp(prefix="latetrack-stream-")
+    late = _order("a", delivered="2022-01-12 00:00:00")
+    early = _order("b", delivered="2022-01-09 00:00:00")
+    for i, rows in enumerate([[late, early], [late]]):
+        spark.createDataFrame(rows, ORDER_SCHEMA).coalesce(1).write.parquet(f"{root}/in/part_{i}")
+    items = spark.createDataFrame([("a", 1, "p", "s1", "2022-01-01 00:00:00", 1.0, 1.0),
+                                   ("b", 1, "p", "s1", "2022-01-01 00:00:00", 1.0, 1.0)], RAW_SCHEMAS["order_items"])
+    stream = orders_stream.order_file_stream(spark, f"{root}/in/*")
+    orders_stream.seller_violation_stream(stream, items, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    row = spark.read.parquet(f"{root}/out").first()
+    assert (row["seller_id"], row["delivered_orders"], row["violations"], row["violation_rate"]) == ("s1", 2, 1, 50.0)
