@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latetrack.operators import preparation as prep
 from latetrack.operators.cleaning import clean_products
 from latetrack.operators.orders import (
-    CANDIDATE_FEATURES, TARGET, candidate_frame, first_items, first_payments, master_orders,
+    CANDIDATE_FEATURES, candidate_frame, first_items, first_payments, master_orders,
 )
 from latetrack.functions.expressions import seeded_unit_hash
 from latetrack.plans.sql import CANDIDATES_CTE, MASTER_CTE

@@ -1,10 +1,7 @@
 """Streaming ingest, incremental bronze loads and CSV round trips on rows built here (all made up)."""
 
-import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from latetrack.sources import layers
 from latetrack.sources.tables import RAW_SCHEMAS
 from latetrack.streaming import orders_stream
