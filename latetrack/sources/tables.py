@@ -83,6 +83,13 @@ class Tables:
             self._cache[name] = reader.format(self.fmt).load(self.path(name))
         return self._cache[name]
 
+    def optional(self, name: str) -> DataFrame:
+        """The table, or an empty frame with its declared schema when the export is absent."""
+        from latetrack.sources.layers import path_exists
+        if name in self._cache or path_exists(self.spark, self.path(name)):
+            return self[name]
+        return self.spark.createDataFrame([], RAW_SCHEMAS[name])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -86,3 +86,18 @@ def test_csv_export_round_trip_is_exact(spark):
     report = layers.land_sources(spark, {"order_reviews": (f"{root}/reviews", "csv"),
                                          "sellers": (f"{root}/absent", "csv")}, f"{root}/source")
     assert [(r["table"], r["rows"], r["status"]) for r in report.collect()] == [("order_reviews", 2, "success")]
+
+
+def test_master_table_without_optional_exports(spark, data_root):
+    import os
+    from latetrack.plans.orders import MASTER_COLUMNS, build_master_table
+    from latetrack.sources.tables import Tables
+    folder = tempfile.mkdtemp(prefix="latetrack-partial-")
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("shop_orders", "shop_customers", "order_items", "products", "sellers"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    out = build_master_table(Tables(spark, folder))
+    full = build_master_table(Tables(spark, src))
+    assert out.count() == full.count()
+    assert out.where("payment_type IS NOT NULL OR review_score IS NOT NULL").count() == 0
+    assert set(MASTER_COLUMNS) - {"distance_km"} <= set(out.columns)
