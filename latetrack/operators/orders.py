@@ -17,9 +17,13 @@ TARGET = "Delayed_time"
 DELAY_MIN, DELAY_MAX = -3, 12
 
 
-def unique_clean_orders(orders: DataFrame) -> DataFrame:
-    """Clean delivered orders, one row per ``order_id`` (repeated ids are identical copies)."""
-    return clean_orders(orders).dropDuplicates(["order_id"])
+def unique_clean_orders(orders: DataFrame, cleaned: bool = False) -> DataFrame:
+    """Clean delivered orders, one row per ``order_id`` (repeated ids are identical copies).
+
+    With ``cleaned`` the input already holds cleaned orders (for example a bronze or
+    silver table) and only the repeats are removed.
+    """
+    return (orders if cleaned else clean_orders(orders)).dropDuplicates(["order_id"])
 
 
 def with_delay(orders: DataFrame, name: str = TARGET) -> DataFrame:
@@ -34,12 +38,12 @@ def within_delay_range(orders: DataFrame, lo: int = DELAY_MIN, hi: int = DELAY_M
     return orders.where(F.col(name).between(lo, hi))
 
 
-def master_orders(orders: DataFrame, lo: int = DELAY_MIN, hi: int = DELAY_MAX) -> DataFrame:
+def master_orders(orders: DataFrame, lo: int = DELAY_MIN, hi: int = DELAY_MAX, cleaned: bool = False) -> DataFrame:
     """Clean unique delivered orders with the delay target inside the valid range.
 
     The range filter needs only the orders table, so it runs before any join.
     """
-    return within_delay_range(with_delay(unique_clean_orders(orders)), lo, hi)
+    return within_delay_range(with_delay(unique_clean_orders(orders, cleaned)), lo, hi)
 
 
 def _first_by(df: DataFrame, key: str, order_col: str, name: str) -> DataFrame:

@@ -56,31 +56,42 @@ TABLE_KEYS: dict[str, list[str]] = {
 }
 
 SOURCE_TABLES = list(RAW_SCHEMAS)[:9]
+# Columns the bronze load adds to every row it appends.
+LOAD_COLUMNS = ["ingestion_date", "source_table"]
 BRONZE_TABLES = list(TABLE_KEYS)
 
 
 class Tables:
-    """Lazy access to the exports stored as ``<root>/<name>.parquet``.
+    """Lazy access to a folder of tables: the exports as ``<root>/<name>.parquet``, or a
+    layer (bronze, silver) as ``<root>/<name>`` with ``layer=True``.
 
-    Every read uses the declared schema, so column types never depend on inference
-    and Catalyst can prune columns and push filters into the Parquet scan.
+    Exports are read with the declared schema, so column types never depend on
+    inference and Catalyst can prune columns and push filters into the Parquet scan. A
+    layer's tables were written by this library and carry their own schema; their orders
+    are already cleaned (``cleaned`` is then true).
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", layer: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.layer = layer
+        self.cleaned = layer
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.{self.fmt}" if self.fmt == "parquet" else f"{self.root}/{name}"
+        return f"{self.root}/{name}" if (self.layer or self.fmt != "parquet") else f"{self.root}/{name}.{self.fmt}"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             reader = self.spark.read
-            if name in RAW_SCHEMAS:
+            if name in RAW_SCHEMAS and not self.layer:
                 reader = reader.schema(RAW_SCHEMAS[name])
-            self._cache[name] = reader.format(self.fmt).load(self.path(name))
+            df = reader.format(self.fmt).load(self.path(name))
+            if self.layer:
+                # Load bookkeeping columns are not part of the business data.
+                df = df.drop(*LOAD_COLUMNS)
+            self._cache[name] = df
         return self._cache[name]
 
     def optional(self, name: str) -> DataFrame:

@@ -101,3 +101,20 @@ def test_master_table_without_optional_exports(spark, data_root):
     assert out.count() == full.count()
     assert out.where("payment_type IS NOT NULL OR review_score IS NOT NULL").count() == 0
     assert set(MASTER_COLUMNS) - {"distance_km"} <= set(out.columns)
+
+
+def test_etl_gold_matches_direct_build_and_reload_adds_nothing(spark, data_root):
+    import os
+    from latetrack.plans import layers as layer_jobs
+    from latetrack.plans.orders import master_table_publish
+    from latetrack.sources.tables import BRONZE_TABLES
+    folder = os.path.join(data_root, "sf0.001")
+    stages = {(r["stage"], r["table"]): r["rows"] for r in layer_jobs.etl_end_to_end(spark, folder).collect()}
+    assert stages[("gold", "master_table")] == master_table_publish(spark, folder).count()
+    for t in BRONZE_TABLES:
+        assert stages[("bronze", t)] == stages[("silver", t)]
+    run, first = layer_jobs._first_bronze_load(spark, folder)
+    sources = {n: spark.read.parquet(f"{run}/source/{n}") for n in BRONZE_TABLES}
+    again = layers.load_bronze(spark, sources, f"{run}/bronze").collect()
+    assert all(r["loaded_records"] == 0 and r["status"] == "up_to_date" for r in again)
+    assert {r["table"]: r["existing_records"] for r in again}["shop_orders"] > 0
