@@ -118,3 +118,17 @@ def test_etl_gold_matches_direct_build_and_reload_adds_nothing(spark, data_root)
     again = layers.load_bronze(spark, sources, f"{run}/bronze").collect()
     assert all(r["loaded_records"] == 0 and r["status"] == "up_to_date" for r in again)
     assert {r["table"]: r["existing_records"] for r in again}["shop_orders"] > 0
+
+
+def test_master_table_requires_core_tables(spark, data_root):
+    import os
+    import pytest
+    from latetrack.plans.orders import build_master_table
+    from latetrack.sources.tables import Tables
+    folder = tempfile.mkdtemp(prefix="latetrack-empty-")
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("shop_orders", "shop_customers", "order_items", "products", "sellers"):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        (df.limit(0) if name == "sellers" else df).write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(ValueError, match="sellers"):
+        build_master_table(Tables(spark, folder))
