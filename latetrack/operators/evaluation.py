@@ -179,3 +179,20 @@ def timeline_sample(df: DataFrame, n: int = 500, seed: int = 42, y: str = TARGET
     return out.select("order_id", seq.cast("int").alias("seq"), ts, F.col(y).alias("Delayed_time"),
                       F.col(p).alias("Delayed_time_predicted"),
                       F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("sample_r2"))
+
+
+def metric_panel(metrics: dict[str, dict], spark) -> DataFrame:
+    """Split metrics ``{split: {mae, rmse, r2}}`` as long (split, metric, value) rows for charts."""
+    rows = [(split, m, float(v) if v is not None else None) for split, vals in metrics.items()
+            for m, v in vals.items() if m in ("mae", "rmse", "r2")]
+    return spark.createDataFrame(rows, "split string, metric string, value double")
+
+
+def leaderboard_panel(board: DataFrame) -> DataFrame:
+    """Cross-validated mean and std of each test metric per model, as long rows for charts."""
+    parts = [board.select("model_name", F.lit(m).alias("metric"), F.col(f"test_{m}_mean").alias("mean"),
+                          F.col(f"test_{m}_std").alias("std")) for m in ("mae", "rmse", "r2")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -103,6 +103,7 @@ def model_cv_leaderboard(spark: SparkSession, tables_dir: str, report_dir: str |
     out_dir = report_dir or new_run_dir(spark, "reports")
     stamp = reporting.run_stamp()
     reporting.write_report(board, out_dir, "model_comparison", stamp)
+    reporting.write_report(evaluation.leaderboard_panel(board), out_dir, "model_comparison_panel", stamp)
     best = mdl.best_models(board)
     reporting.write_report(spark.createDataFrame([(k, v) for k, v in best.items()], "criterion string, model string"),
                            out_dir, "best_models", stamp)
@@ -154,6 +155,7 @@ def train_and_save(spark: SparkSession, tables_dir: str, models_dir: str, report
                                    "best_params": params or FINAL_PARAMS}, "timestamp": stamp}
     spark.createDataFrame([(f"model_metrics_{stamp}.json", json.dumps(doc))], "file_name string, content string") \
         .coalesce(1).write.mode("overwrite").json(f"{report_dir}/model_metrics_{stamp}")
+    reporting.write_report(evaluation.metric_panel(metrics, spark), report_dir, "model_performance_panel", stamp)
     return model, scored, metrics, path
 
 

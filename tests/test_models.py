@@ -111,3 +111,16 @@ def test_final_fit_beats_training_mean_on_a_planted_signal(spark):
     test = scored.where("_split = 'test'")
     base = test.agg(F.avg(F.abs(F.col(mdl.LABEL) - F.lit(train_mean)))).first()[0]
     assert metrics["test"]["mae"] < base
+
+
+def test_metric_panels_are_long(spark):
+    from latetrack.operators import evaluation
+    panel = evaluation.metric_panel({"train": {"mae": 1.0, "rmse": 2.0, "r2": 0.5, "n": 10},
+                                     "test": {"mae": 1.5, "rmse": 2.5, "r2": None, "n": 5}}, spark)
+    assert sorted((r["split"], r["metric"]) for r in panel.collect()) == sorted(
+        (s, m) for s in ("train", "test") for m in ("mae", "rmse", "r2"))
+    folds = [{"model_name": name, "fold": f, "fit_time": 1.0,
+              "train": {"mae": 1.0 + f, "rmse": 2.0, "r2": 0.5}, "test": {"mae": 1.5, "rmse": 2.5, "r2": 0.4}}
+             for name in ("a", "b") for f in range(5)]
+    long = evaluation.leaderboard_panel(mdl.leaderboard(spark, folds)).collect()
+    assert len(long) == 6 and all(r["std"] == 0.0 for r in long if r["metric"] == "mae")

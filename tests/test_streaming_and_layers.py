@@ -132,3 +132,19 @@ def test_master_table_requires_core_tables(spark, data_root):
         (df.limit(0) if name == "sellers" else df).write.parquet(f"{folder}/{name}.parquet")
     with pytest.raises(ValueError, match="sellers"):
         build_master_table(Tables(spark, folder))
+
+
+def test_jdbc_round_trip_with_embedded_database(spark):
+    from latetrack.sources import jdbc
+    # An in-memory embedded database that lives inside the test's JVM only.
+    url = "jdbc:derby:memory:latetrack_jdbc_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(i, f"o{i}", float(i) / 4) for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "seq int, order_id string, value double")
+    jdbc.write_table(df, url, "payments_probe", mode="overwrite", properties=props)
+    back = jdbc.read_table(spark, url, "payments_probe", properties=props, partition_column="seq", num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    got = sorted((r[0], r[1], r[2]) for r in back.collect())
+    assert got == rows
+    jdbc.write_table(df.limit(10), url, "payments_probe", mode="append", properties=props)
+    assert jdbc.read_table(spark, url, "payments_probe", properties=props).count() == 110
