@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latetrack.functions.expressions import band_left_closed, band_right_closed, seeded_unit_hash
-from latetrack.operators.ordering import exact_quantiles
+from latetrack.operators.ordering import exact_quantiles, global_prefix
 from latetrack.operators.orders import TARGET
 
 PRED = "Delayed_time_predicted"
@@ -46,7 +46,7 @@ def holdout_last_months(df: DataFrame, months: int = 3, ts: str = "order_purchas
     if latest is None:
         return df.limit(0)
     cut = _shift_months(latest, -months)
-    return df.where(F.col(ts) >= F.lit(cut).cast("timestamp_ntz"))
+    return df.where(F.col(ts) >= F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
 
 
 def _shift_months(ts, months: int):
@@ -146,7 +146,6 @@ def high_risk_orders(df: DataFrame, threshold: float = 5.0, p: str = "predicted_
     The rank is a global position, computed on a range-sorted frame rather than with a
     single-partition window.
     """
-    from latetrack.operators.ordering import global_prefix
     risky = df.where(F.col(p) >= threshold).select("order_id", p)
     ranked, _ = global_prefix(risky, [F.col(p).desc(), F.col("order_id").asc()])
     return ranked.select("order_id", F.col(p).alias("predicted_delay_days"),

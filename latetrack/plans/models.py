@@ -269,8 +269,8 @@ def backtest_frame(data: DataFrame, features: list[str], report_dir: str | None
     latest = data.agg(F.max("order_purchase_timestamp")).collect()[0][0]
     cut = evaluation._shift_months(latest, -months)
     ts = F.col("order_purchase_timestamp")
-    earlier = data.where(ts < F.lit(cut).cast("timestamp_ntz"))
-    holdout = data.where(ts >= F.lit(cut).cast("timestamp_ntz"))
+    earlier = data.where(ts < F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
+    holdout = data.where(ts >= F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
     model, _, metrics = fit_final(earlier, params, features=features)
     scored = model.transform(holdout).withColumnRenamed("prediction", "Delayed_time_predicted")
     scored = scored.drop(mdl.FEATURES_COL).checkpoint(eager=True)

@@ -315,3 +315,25 @@ def test_seller_violation_stream_counts_each_order_once(spark):
     orders_stream.seller_violation_stream(stream, items, f"{root}/out", f"{root}/ckpt").awaitTermination()
     row = spark.read.parquet(f"{root}/out").first()
     assert (row["seller_id"], row["delivered_orders"], row["violations"], row["violation_rate"]) == ("s1", 2, 1, 50.0)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    import os
+    from latetrack.plans import reports
+    folder = os.path.join(data_root, "sf0.001")
+
+    def snapshot():
+        m = master_orders(spark.read.parquet(f"{folder}/shop_orders.parquet"))
+        hold = evaluation.holdout_last_months(m).count()
+        trend = sorted(tuple(r) for r in reports.monthly_delivery_trend(spark, folder).collect())
+        runs_ = sorted(tuple(r) for r in reports.run_history_load(spark, folder).collect())
+        return hold, trend, runs_
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
