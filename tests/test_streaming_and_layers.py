@@ -148,3 +148,17 @@ def test_jdbc_round_trip_with_embedded_database(spark):
     assert got == rows
     jdbc.write_table(df.limit(10), url, "payments_probe", mode="append", properties=props)
     assert jdbc.read_table(spark, url, "payments_probe", properties=props).count() == 110
+
+
+def test_daily_late_rate_state_survives_restart(spark):
+    root = tempfile.mkdtemp(prefix="latetrack-stream-")
+    src = f"{root}/in"
+    _drop_files(spark, src, [[_o("a"), _o("b", delivered="2022-01-09 00:00:00")]])
+    orders_stream.daily_late_rate_stream(orders_stream.order_file_stream(spark, src + "/*"), f"{root}/out",
+                                         f"{root}/ckpt").awaitTermination()
+    # New files arrive after the stop: a repeat of order a and a new late order c.
+    spark.createDataFrame([_o("a"), _o("c")], SCHEMA).coalesce(1).write.parquet(f"{src}/part_9")
+    orders_stream.daily_late_rate_stream(orders_stream.order_file_stream(spark, src + "/*"), f"{root}/out",
+                                         f"{root}/ckpt").awaitTermination()
+    row = spark.read.parquet(f"{root}/out").where("purchase_date = DATE'2022-01-01'").first()
+    assert (row["delivered_orders"], row["late_orders"]) == (3, 2)
