@@ -162,3 +162,36 @@ def test_daily_late_rate_state_survives_restart(spark):
                                          f"{root}/ckpt").awaitTermination()
     row = spark.read.parquet(f"{root}/out").where("purchase_date = DATE'2022-01-01'").first()
     assert (row["delivered_orders"], row["late_orders"]) == (3, 2)
+
+
+def test_approx_seller_quantiles_are_within_rank_tolerance(spark, data_root):
+    import math
+    import os
+    from latetrack.plans import history
+    folder = os.path.join(data_root, "sf0.01")
+    approx = {r["seller_id"]: r for r in history.approx_seller_delay_quantiles(spark, folder).collect()}
+    from latetrack.sources.tables import Tables
+    exact = {}
+    for r in history._with_seller(Tables(spark, folder)).select("seller_id", "Delayed_time").collect():
+        exact.setdefault(r["seller_id"], []).append(r["Delayed_time"])
+    assert approx.keys() == exact.keys()
+    for seller, ys in exact.items():
+        ys.sort()
+        n = len(ys)
+        row = approx[seller]
+        assert row["order_count"] == n
+        for q, col in ((0.5, "p50_delay"), (0.9, "p90_delay")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(ys) if v == row[col]]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_stream_ingest_of_one_file_equals_batch_cleaning(spark, data_root):
+    import os
+    from latetrack.plans.orders import delivered_orders_clean
+    folder = os.path.join(data_root, "sf0.001")
+    streamed = orders_stream.orders_stream_ingest(spark, folder)
+    assert {r["source_table"] for r in streamed.select("source_table").distinct().collect()} == {"shop_orders"}
+    a = sorted(tuple(r) for r in streamed.drop("source_table", "ingestion_date").collect())
+    b = sorted(tuple(r) for r in delivered_orders_clean(spark, folder).collect())
+    assert a == b
