@@ -144,3 +144,35 @@ def promote_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, nam
         rows.append((name, spark.read.parquet(f"{silver_dir}/{name}").count()))
     report = spark.createDataFrame(rows, "table string, rows_processed bigint")
     return with_total_row(report, ["rows_processed"])
+
+
+LAYERS = ["source", "bronze", "silver", "gold"]
+
+
+def register_layers(spark: SparkSession, root: str, prefix: str = "latetrack") -> dict[str, str]:
+    """Create one catalog database per layer, located in ``<root>/<layer>``, and register the
+    Parquet tables found there, so layers can be read with ``spark.table('<db>.<table>')``.
+
+    Returns ``{layer: database}``. Existing databases and tables are kept.
+    """
+    created = {}
+    for layer in LAYERS:
+        db = f"{prefix}_{layer}"
+        location = f"{root.rstrip('/')}/{layer}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+        created[layer] = db
+        for name in list(RAW_SCHEMAS) + ["master_table", "features", "geolocation"]:
+            path = f"{location}/{name}"
+            if name in RAW_SCHEMAS or layer == "gold":
+                if path_exists(spark, path):
+                    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{path}'")
+    return created
+
+
+def create_orders_table(spark: SparkSession, database: str) -> None:
+    """The typed orders table of a layer: text ids and status, zone-less timestamps."""
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.orders_typed (
+        order_id STRING, customer_id STRING, order_status STRING,
+        order_purchase_timestamp TIMESTAMP_NTZ, order_approved_at TIMESTAMP_NTZ,
+        order_delivered_carrier_date TIMESTAMP_NTZ, order_delivered_customer_date TIMESTAMP_NTZ,
+        order_estimated_delivery_date TIMESTAMP_NTZ) USING parquet""")

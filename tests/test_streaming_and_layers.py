@@ -195,3 +195,17 @@ def test_stream_ingest_of_one_file_equals_batch_cleaning(spark, data_root):
     a = sorted(tuple(r) for r in streamed.drop("source_table", "ingestion_date").collect())
     b = sorted(tuple(r) for r in delivered_orders_clean(spark, folder).collect())
     assert a == b
+
+
+def test_layers_are_registered_in_the_catalog(spark, data_root):
+    import os
+    import uuid
+    from latetrack.plans import layers as layer_jobs
+    folder = os.path.join(data_root, "sf0.001")
+    run, _ = layer_jobs._first_bronze_load(spark, folder)
+    prefix = "t" + uuid.uuid4().hex[:8]
+    dbs = layers.register_layers(spark, run, prefix=prefix)
+    assert spark.table(f"{dbs['bronze']}.shop_orders").count() == \
+        spark.read.parquet(f"{run}/bronze/shop_orders").count()
+    layers.create_orders_table(spark, dbs["silver"])
+    assert dict(spark.table(f"{dbs['silver']}.orders_typed").dtypes)["order_approved_at"] == "timestamp_ntz"
