@@ -38,7 +38,11 @@ def _append_new_orders(bronze_dir: str):
         cleaned = clean_orders(batch)
         existing = read_table(spark, bronze_dir, "shop_orders")
         if existing is not None:
-            cleaned = cleaned.join(existing.select("order_id").distinct(), "order_id", "left_anti")
+            # Only bronze ids that occur in this batch matter; the semi join lets adaptive
+            # execution broadcast the (batch-sized) id list instead of shuffling all of bronze.
+            batch_ids = cleaned.select("order_id").distinct()
+            seen = existing.select("order_id").join(batch_ids, "order_id", "left_semi").distinct()
+            cleaned = cleaned.join(seen, "order_id", "left_anti")
         out = cleaned.withColumns({"source_table": F.lit("shop_orders"), "ingestion_date": F.current_timestamp()})
         out.select(*ORDER_COLUMNS, "source_table", "ingestion_date").write.mode("append").parquet(
             f"{bronze_dir}/shop_orders")
