@@ -337,3 +337,30 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_hot_key_rolling_and_quantiles_match_plain_results(spark):
+    from latetrack.operators.ordering import column_quantiles
+    rng = np.random.default_rng(5)
+    n = 30000
+    keys = np.where(rng.random(n) < 1 / 3, "hot", np.char.add("k", rng.integers(0, 50, n).astype(str)))
+    hours = rng.integers(0, 24 * 400, n)
+    ys = rng.integers(-3, 13, n)
+    rows = [(f"o{i:06d}", str(k), dt.datetime(2021, 1, 1) + dt.timedelta(hours=int(h)), int(y))
+            for i, (k, h, y) in enumerate(zip(keys, hours, ys))]
+    df = spark.createDataFrame(rows, "order_id string, seller_id string, order_purchase_timestamp timestamp_ntz, "
+                                     "Delayed_time bigint").repartition(6)
+    aggs = {"m": (30, lambda w: F.avg("Delayed_time").over(w)), "x": (7, lambda w: F.max("Delayed_time").over(w))}
+    blocked = rolling_previous(df, ["seller_id"], ["order_purchase_timestamp", "order_id"], aggs, block_rows=2000)
+    w = Window.partitionBy("seller_id").orderBy("order_purchase_timestamp", "order_id")
+    plain = df.withColumns({"m": F.avg("Delayed_time").over(w.rowsBetween(-30, -1)),
+                            "x": F.max("Delayed_time").over(w.rowsBetween(-7, -1))})
+    a = {r["order_id"]: (r["m"], r["x"]) for r in blocked.collect()}
+    b = {r["order_id"]: (r["m"], r["x"]) for r in plain.collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k][1] == b[k][1] and ((a[k][0] is None and b[k][0] is None) or abs(a[k][0] - b[k][0]) < 1e-9)
+               for k in a)
+    jittered = df.withColumn("v", F.col("Delayed_time") + (F.abs(F.hash("order_id")) % 1000) / 1000.0)
+    q = column_quantiles(jittered, ["v"], {"p90": 0.9}, local_rows=10)
+    vals = [r["v"] for r in jittered.select("v").collect()]
+    assert abs(q["v"]["p90"] - float(np.quantile(vals, 0.9))) < 1e-9
