@@ -124,3 +124,20 @@ def test_metric_panels_are_long(spark):
              for name in ("a", "b") for f in range(5)]
     long = evaluation.leaderboard_panel(mdl.leaderboard(spark, folds)).collect()
     assert len(long) == 6 and all(r["std"] == 0.0 for r in long if r["metric"] == "mae")
+
+
+def test_batch_scoring_covers_open_orders_with_consistent_bands(spark, data_root):
+    import os
+    from latetrack.plans.models import OPEN_EXCLUDED_STATUSES, batch_scoring
+    folder = os.path.join(data_root, "sf0.01")
+    out = batch_scoring(spark, folder).collect()
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
+    open_ids = {r[0] for r in orders.where(~F.col("order_status").isin(*OPEN_EXCLUDED_STATUSES)
+                                           & F.col("order_id").isNotNull()).select("order_id").distinct().collect()}
+    assert {r["order_id"] for r in out} == open_ids and len(out) == len(open_ids)
+    for r in out:
+        p = r["predicted_delay_days"]
+        cat = ("very early" if p <= -2 else "early" if p <= 0 else "on time" if p <= 3
+               else "slight delay" if p <= 7 else "severe delay")
+        risk = "low" if p <= 0 else "medium" if p <= 3 else "high" if p <= 7 else "critical"
+        assert (r["delay_category"], r["risk_level"]) == (cat, risk)

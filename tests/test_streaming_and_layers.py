@@ -209,3 +209,22 @@ def test_layers_are_registered_in_the_catalog(spark, data_root):
         spark.read.parquet(f"{run}/bronze/shop_orders").count()
     layers.create_orders_table(spark, dbs["silver"])
     assert dict(spark.table(f"{dbs['silver']}.orders_typed").dtypes)["order_approved_at"] == "timestamp_ntz"
+
+
+def test_master_publish_writes_gold_tables_and_summary(spark, data_root):
+    import os
+    from latetrack.plans.orders import publish_master_table
+    folder = os.path.join(data_root, "sf0.01")
+    gold = tempfile.mkdtemp(prefix="latetrack-gold-")
+    published, summary = publish_master_table(spark, folder, gold)
+    stored = {r["item"]: r["value"] for r in spark.read.json(f"{gold}/master_table_summary").collect()}
+    assert stored["rows"] == summary["rows"] == published.count()
+    assert stored["null_total"] == summary["null_total"]
+    raw = spark.read.parquet(f"{folder}/shop_orders.parquet").where(
+        "order_status = 'delivered' AND order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL "
+        "AND order_delivered_customer_date IS NOT NULL")
+    assert summary["duplicate_orders"] == raw.count() - raw.select("order_id").distinct().count()
+    zips = spark.read.parquet(f"{gold}/geolocation")
+    assert zips.count() == spark.read.parquet(f"{folder}/geolocation.parquet").select(
+        "geolocation_zip_code_prefix").distinct().count()
+    assert -3 <= summary["target_min"] <= summary["target_max"] <= 12
