@@ -155,12 +155,22 @@ def high_risk_orders(df: DataFrame, threshold: float = 5.0, p: str = "predicted_
 def seeded_sample(df: DataFrame, n: int, seed: int = 42, key: str = "order_id") -> DataFrame:
     """Exactly ``min(n, rows)`` rows chosen by a seeded hash of the key (a sampling operator).
 
-    Which rows are kept depends only on the key and the seed. The top-n by hash is a
-    ``limit`` after an ordering, which Spark runs as a per-task top-n merged on one task,
-    so only ``n`` rows per task move.
+    The rows kept are the ``n`` with the smallest hash, so the choice depends only on the
+    key and the seed. Hashes are uniform on [0, 1), so a threshold a few standard
+    deviations above ``n / rows`` keeps slightly more than ``n`` candidates; only those
+    reach the final ordered ``limit``, whatever the number of partitions. The threshold
+    is doubled in the rare case that too few rows pass it.
     """
-    h = seeded_unit_hash(key, seed)
-    return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
+    hashed = df.withColumn("_h", seeded_unit_hash(key, seed))
+    total = hashed.count()
+    if total <= n:
+        return df
+    frac = min(1.0, (n + 6 * n ** 0.5 + 10) / total)
+    candidates = hashed.where(F.col("_h") < frac)
+    while frac < 1.0 and candidates.count() < n:
+        frac = min(1.0, frac * 2)
+        candidates = hashed.where(F.col("_h") < frac)
+    return candidates.orderBy("_h", key).limit(n).drop("_h")
 
 
 def timeline_sample(df: DataFrame, n: int = 500, seed: int = 42, y: str = TARGET, p: str = PRED,

@@ -364,3 +364,12 @@ def test_hot_key_rolling_and_quantiles_match_plain_results(spark):
     q = column_quantiles(jittered, ["v"], {"p90": 0.9}, local_rows=10)
     vals = [r["v"] for r in jittered.select("v").collect()]
     assert abs(q["v"]["p90"] - float(np.quantile(vals, 0.9))) < 1e-9
+
+
+def test_seeded_sample_equals_smallest_hashes(spark):
+    from latetrack.functions.expressions import seeded_unit_hash
+    df = spark.createDataFrame([(f"o{i:05d}", i) for i in range(5000)], "order_id string, v int").repartition(7)
+    got = {r["order_id"] for r in evaluation.seeded_sample(df, 300).collect()}
+    ranked = df.withColumn("_h", seeded_unit_hash("order_id", 42)).orderBy("_h", "order_id").limit(300)
+    assert got == {r["order_id"] for r in ranked.collect()}
+    assert evaluation.seeded_sample(df, 6000).count() == 5000
