@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,8 +65,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder for one run's layers and reports."""
     root = checkpoint_root(spark)
     path = f"{root}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+    # The folder's own file system makes it, so it also exists where tasks will look for it.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
