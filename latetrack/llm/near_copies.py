@@ -23,7 +23,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 MAX_HASHES = 128
-HUB_ROUNDS = 3
+HUB_ROUNDS = 1
 _SECOND_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -123,7 +123,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, run_words
     sets = staged(texts.join(wanted, texts["doc_id"] == wanted["_id"], "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_run_sets(run_words), "id long, runs array<long>"), "near-runs")
 
-    links = None
+    links = classes = None
     labelled = members.withColumn("label", F.col("id"))
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
@@ -136,7 +136,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, run_words
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         found = staged(_similar(pairs, sets, similarity), "near-links")
         links = found if links is None else links.unionByName(found)
-        classes = staged(components(links), "near-classes")
+        joined = found if classes is None else found.unionByName(classes.select(F.col("id").alias("a"), F.col("component").alias("b")))
+        classes = staged(components(joined), "near-classes")
         if turn < HUB_ROUNDS:
             again = members.join(classes, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("label"))
             open_buckets = (again.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("l"), F.max("label").alias("h"))
