@@ -6,7 +6,7 @@ the trained model and any other prediction alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latetrack.functions.expressions import band_left_closed, band_right_closed, seeded_unit_hash
@@ -40,13 +40,23 @@ def regression_metrics(df: DataFrame, y: str = TARGET, p: str = PRED) -> DataFra
                       F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"))
 
 
-def holdout_last_months(df: DataFrame, months: int = 3, ts: str = "order_purchase_timestamp") -> DataFrame:
-    """Rows purchased at or after the latest purchase time minus ``months`` calendar months."""
-    latest = df.agg(F.max(ts)).collect()[0][0]
+def holdout_start(orders: DataFrame, months: int = 3, ts: str = "order_purchase_timestamp") -> Column | None:
+    """Latest purchase time of ``orders`` minus ``months`` calendar months; None without any time.
+
+    Pass all clean delivered orders: a later filter on the delay can drop the latest of them.
+    """
+    latest = orders.agg(F.max(ts)).collect()[0][0]
     if latest is None:
-        return df.limit(0)
+        return None
     cut = _shift_months(latest, -months)
-    return df.where(F.col(ts) >= F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
+    return F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def holdout_last_months(df: DataFrame, orders: DataFrame, months: int = 3,
+                        ts: str = "order_purchase_timestamp") -> DataFrame:
+    """Rows of ``df`` purchased in the last ``months`` months of all clean delivered ``orders``."""
+    start = holdout_start(orders, months, ts)
+    return df.limit(0) if start is None else df.where(F.col(ts) >= start)
 
 
 def _shift_months(ts, months: int):

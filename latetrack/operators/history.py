@@ -116,6 +116,8 @@ def point_in_time_seller_history(df: DataFrame, y: str = TARGET, probes: DataFra
         "ss": F.col("ss") - F.when(own_before, F.col("_oy") * F.col("_oy")).otherwise(0.0),
         "l": F.col("l") - F.when(own_before & (F.col("_oy") > 0), 1.0).otherwise(0.0),
     })
+    # Nothing is known to lie before an order without a purchase time.
+    j = j.withColumns({c: F.when(F.col(ORDER_TIME).isNotNull(), F.col(c)).otherwise(0.0) for c in ("n", "s", "ss", "l")})
     n = F.col("n")
     var = F.when(n >= 2, F.greatest(F.lit(0.0), (F.col("ss") - F.col("s") * F.col("s") / n) / (n - 1)))
     return j.select(

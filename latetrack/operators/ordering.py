@@ -79,10 +79,9 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     pref, _ = global_prefix(df, [*keys, *order_cols], weights)
     excl = {k: F.col(k) - F.col(f"_w_{k}") for k in weights}
     pref = pref.withColumns({f"_w_{k}": v for k, v in weights.items()})
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
     starts = pref.groupBy(*keys).agg(
         F.min(ROW).alias("_start_row"),
-        *[F.min_by(excl[k], order_struct).alias(f"_start_{k}") for k in weights])
+        *[F.min_by(excl[k], ROW).alias(f"_start_{k}") for k in weights])
     out = pref.join(starts, [pref[k].eqNullSafe(starts[k]) for k in keys], "left")
     for k in keys:
         out = out.drop(starts[k])
@@ -116,41 +115,8 @@ def rolling_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[st
     return blocks.withColumns(cols).where(~F.col("_copy")).drop("_block", "_copy", ROW)
 
 
-# Largest (column, value) histogram finished on the driver; larger ones stay distributed.
-LOCAL_HISTOGRAM_ROWS = 200_000
-
-
-def _interpolate(levels: list[tuple[float, int]], qs: dict[str, float]) -> dict[str, float | None]:
-    """Quantiles with linear interpolation from sorted (value, count) levels."""
-    n = sum(c for _, c in levels)
-    if n == 0:
-        return {k: None for k in qs}
-    cum, run = [], 0
-    for _, c in levels:
-        run += c
-        cum.append(run)
-
-    def at(rank: int) -> float:
-        lo, hi = 0, len(cum) - 1
-        while lo < hi:
-            mid = (lo + hi) // 2
-            if cum[mid] > rank:
-                hi = mid
-            else:
-                lo = mid + 1
-        return float(levels[lo][0])
-
-    out = {}
-    for name, q in qs.items():
-        pos = q * (n - 1)
-        lo, hi = int(pos // 1), int(-(-pos // 1))
-        a, b = at(lo), at(hi)
-        out[name] = a + (b - a) * (pos - lo)
-    return out
-
-
 def _distributed_quantiles(hist: DataFrame, qs: dict[str, float]) -> dict[str, dict[str, float | None]]:
-    """Per-column quantiles from a (column, value, count) histogram too large for the driver."""
+    """Per-column quantiles from a (column, value, count) histogram, by running counts."""
     cum = keyed_prefix(hist, ["_col"], ["_v"], {"_cum": F.col("_c").cast("double")})
     n = hist.groupBy("_col").agg(F.sum("_c").alias("_n"))
     cum = cum.join(n, "_col")
@@ -167,24 +133,17 @@ def _distributed_quantiles(hist: DataFrame, qs: dict[str, float]) -> dict[str, d
     return out
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], qs: dict[str, float],
-                     local_rows: int = LOCAL_HISTOGRAM_ROWS) -> dict[str, dict[str, float | None]]:
+def column_quantiles(df: DataFrame, columns: Sequence[str],
+                     qs: dict[str, float]) -> dict[str, dict[str, float | None]]:
     """Exact quantiles (linear interpolation) of several numeric columns in one pass.
 
-    The (column, value) histogram is built with a map-side-combined aggregate. When it
-    has at most ``local_rows`` rows, a size that is checked by fetching one row more,
-    it is finished on the driver; otherwise ranks are located on a range-sorted running
-    count without leaving the cluster. NULLs are ignored; an empty column gives NULLs.
+    The (column, value) histogram is built with a map-side-combined aggregate, and ranks are located
+    on its range-sorted running counts without leaving the cluster. NULLs are ignored; an empty
+    column gives NULLs.
     """
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in columns])))
     hist = long.where(F.col("_v").isNotNull()).groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    rows = hist.limit(local_rows + 1).collect()
-    if len(rows) <= local_rows:
-        by_col: dict[str, list[tuple[float, int]]] = {c: [] for c in columns}
-        for r in rows:
-            by_col[r["_col"]].append((r["_v"], r["_c"]))
-        return {c: _interpolate(sorted(v), qs) for c, v in by_col.items()}
     found = _distributed_quantiles(hist, qs)
     return {c: found.get(c, {k: None for k in qs}) for c in columns}
 

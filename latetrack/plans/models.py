@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latetrack.operators import evaluation, models as mdl, preparation as prep
@@ -19,7 +19,8 @@ from latetrack.session import new_run_dir
 from latetrack.sources.tables import Tables
 
 MIN_TRAIN_ROWS = 100
-FINAL_PARAMS = {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1, "subsample": 0.8, "colsample": 0.8}
+FINAL_PARAMS = {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1, "subsample": 0.8, "colsample": 0.8,
+                "min_child_weight": 50, "loss": "absolute"}
 
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,12 +124,18 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, n_trials: int =
 
 def fit_final(data: DataFrame, params: dict | None = None, seed: int = 42,
               features: list[str] | None = None):
-    """Fit on train plus validation (validation judges early stopping); metrics for all three splits."""
-    split = data.withColumn("_split", mdl.split_column(seed=seed)).withColumn(
-        "_is_val", F.col("_split") == "validation").checkpoint(eager=True)
-    fit_rows = split.where(F.col("_split") != "test")
-    model = mdl.fit_pipeline(fit_rows, features or CANDIDATE_FEATURES,
-                             mdl.gbt(params or FINAL_PARAMS, seed, "_is_val"))
+    """Choose the number of trees on validation, refit on train plus validation; metrics for all splits.
+
+    The test split is only scored.
+    """
+    split = data.withColumn("_split", mdl.split_column(seed=seed)).checkpoint(eager=True)
+    features, params = features or CANDIDATE_FEATURES, {**FINAL_PARAMS, **(params or {})}
+    trial = mdl.fit_pipeline(split.where(F.col("_split") == "train"), features, mdl.gbt(params, seed))
+    judged = trial.stages[0].transform(split.where(F.col("_split") == "validation"))
+    errors = trial.stages[-1].evaluateEachIteration(judged, params["loss"])
+    trees = 1 + min(range(len(errors)), key=errors.__getitem__)
+    model = mdl.fit_pipeline(split.where(F.col("_split") != "test"), features,
+                             mdl.gbt({**params, "n_estimators": trees}, seed))
     scored = model.transform(split)
     metrics = mdl.metrics_by(scored, "_split")
     return model, scored, metrics
@@ -260,17 +267,16 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backtest(spark: SparkSession, tables_dir: str, report_dir: str | None = None, months: int = 3) -> DataFrame:
     """Train on orders purchased before the last ``months`` months and validate on those months."""
-    return backtest_frame(training_frame(spark, tables_dir), CANDIDATE_FEATURES, report_dir, months)
+    start = evaluation.holdout_start(unique_clean_orders(Tables(spark, tables_dir).orders), months)
+    return backtest_frame(training_frame(spark, tables_dir), CANDIDATE_FEATURES, start, report_dir)
 
 
-def backtest_frame(data: DataFrame, features: list[str], report_dir: str | None = None, months: int = 3,
+def backtest_frame(data: DataFrame, features: list[str], start: Column, report_dir: str | None = None,
                    params: dict | None = None) -> DataFrame:
-    """Hold out the last ``months`` months of a prepared frame, fit on the rest and report the errors."""
-    latest = data.agg(F.max("order_purchase_timestamp")).collect()[0][0]
-    cut = evaluation._shift_months(latest, -months)
+    """Hold out the orders purchased from ``start`` on, fit on the rest and report the errors."""
     ts = F.col("order_purchase_timestamp")
-    earlier = data.where(ts < F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-    holdout = data.where(ts >= F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
+    earlier = data.where(ts < start)
+    holdout = data.where(ts >= start)
     model, _, metrics = fit_final(earlier, params, features=features)
     scored = model.transform(holdout).withColumnRenamed("prediction", "Delayed_time_predicted")
     scored = scored.drop(mdl.FEATURES_COL).checkpoint(eager=True)
@@ -300,12 +306,16 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats, _ = publish_features_table(spark, tables_dir, gold)
     stages.append(("features_table", float(feats.count()), "rows"))
     frame = fusion_frame(spark, tables_dir)
-    fusion = rank_fusion(frame, FUSION_FEATURES).checkpoint(eager=True)
+    # Selection, comparison and tuning never see the months that the backtest judges.
+    start = evaluation.holdout_start(unique_clean_orders(Tables(spark, tables_dir).orders))
+    earlier = F.col("order_purchase_timestamp") < start
+    fusion = rank_fusion(frame.where(earlier), FUSION_FEATURES).checkpoint(eager=True)
     reporting.write_report(fusion, reports_dir, "feature_selection")
     selected = [r["feature"] for r in fusion.where("selected").orderBy("mean_rank", "feature").collect()]
     stages.append(("selected_features", float(len(selected)), "features"))
-    data = mdl.zero_filled(frame.select("order_id", "order_purchase_timestamp", TARGET, *selected),
-                           selected).checkpoint(eager=True)
+    everything = mdl.zero_filled(frame.select("order_id", "order_purchase_timestamp", TARGET, *selected),
+                                 selected).checkpoint(eager=True)
+    data = everything.where(earlier)
     folds = mdl.cross_validate(data, selected, mdl.regressor_factories(data))
     board = mdl.leaderboard(spark, folds).checkpoint(eager=True)
     reporting.write_report(board, reports_dir, "model_comparison")
@@ -330,7 +340,7 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
         reporting.sla_report(s, reports_dir)
         stages.append(("sla_report", 1.0, "written"))
     try:
-        bt = backtest_frame(data, selected, reports_dir, params=best).first()
+        bt = backtest_frame(everything, selected, start, reports_dir, params=best).first()
         stages.append(("backtest_mae", float(bt["mae"]) if bt["mae"] is not None else None, "days"))
     except Exception as exc:
         stages.append(("backtest_failed", None, type(exc).__name__))

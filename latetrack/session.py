@@ -20,12 +20,13 @@ DEFAULT_CONF = {
 LOCAL_DRIVER_MEMORY = "12g"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "latetrack",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "latetrack",
                   extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):  # a cluster keeps its own setting
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     if master.startswith("local"):
         # In local mode the driver JVM also runs every task, so it needs the executors' heap.
         conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY

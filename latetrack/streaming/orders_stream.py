@@ -23,13 +23,15 @@ from latetrack.sources.layers import read_table
 from latetrack.sources.tables import RAW_SCHEMAS, Tables
 
 
-def order_file_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                      max_files: int = 1) -> DataFrame:
-    """A stream of order export files (Parquet) with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["shop_orders"]).option("maxFilesPerTrigger", max_files)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def order_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A stream of order export files (Parquet) with the declared schema.
+
+    ``path`` is a folder of files or a pattern; ``max_files`` bounds a micro-batch.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
 def _append_new_orders(bronze_dir: str):
@@ -101,7 +103,8 @@ def seller_violation_stream(stream: DataFrame, items: DataFrame, out_path: str,
 
 
 def _orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_file_stream(spark, tables_dir, pattern="shop_orders.parquet")
+    # A pattern is resolved anew for each batch and matches a file as well as a folder of part files.
+    return order_file_stream(spark, f"{tables_dir}/shop_orders.parque[t]")
 
 
 def orders_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

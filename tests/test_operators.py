@@ -269,7 +269,7 @@ def test_global_prefix_survives_repartitioning(spark):
         assert all(r["_row"] == r["i"] and r["c"] == r["i"] + 1 for r in out.collect())
 
 
-def test_distributed_quantiles_equal_local_finish(spark):
+def test_quantiles_equal_numpy(spark):
     from latetrack.operators.ordering import column_quantiles
     rng = np.random.default_rng(11)
     rows = [(float(a), float(b) if i % 7 else None) for i, (a, b) in
@@ -277,12 +277,10 @@ def test_distributed_quantiles_equal_local_finish(spark):
     df = spark.createDataFrame(rows, "a double, b double").repartition(4)
     qs = {"p10": 0.1, "p50": 0.5, "p95": 0.95}
     local = column_quantiles(df, ["a", "b"], qs)
-    spread = column_quantiles(df, ["a", "b"], qs, local_rows=0)
     for c in ("a", "b"):
         vals = [r[0 if c == "a" else 1] for r in rows if r[0 if c == "a" else 1] is not None]
         for k, q in qs.items():
             assert abs(local[c][k] - float(np.quantile(vals, q))) < 1e-9
-            assert abs(spread[c][k] - local[c][k]) < 1e-9
 
 
 def test_point_in_time_history_for_separate_probes(spark):
@@ -324,7 +322,7 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
 
     def snapshot():
         m = master_orders(spark.read.parquet(f"{folder}/shop_orders.parquet"))
-        hold = evaluation.holdout_last_months(m).count()
+        hold = evaluation.holdout_last_months(m, m).count()
         trend = sorted(tuple(r) for r in reports.monthly_delivery_trend(spark, folder).collect())
         runs_ = sorted(tuple(r) for r in reports.run_history_load(spark, folder).collect())
         return hold, trend, runs_
@@ -361,7 +359,7 @@ def test_hot_key_rolling_and_quantiles_match_plain_results(spark):
     assert all(a[k][1] == b[k][1] and ((a[k][0] is None and b[k][0] is None) or abs(a[k][0] - b[k][0]) < 1e-9)
                for k in a)
     jittered = df.withColumn("v", F.col("Delayed_time") + (F.abs(F.hash("order_id")) % 1000) / 1000.0)
-    q = column_quantiles(jittered, ["v"], {"p90": 0.9}, local_rows=10)
+    q = column_quantiles(jittered, ["v"], {"p90": 0.9})
     vals = [r["v"] for r in jittered.select("v").collect()]
     assert abs(q["v"]["p90"] - float(np.quantile(vals, 0.9))) < 1e-9
 
