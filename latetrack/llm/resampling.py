@@ -56,11 +56,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> n
 
     counts = (marked.select("text", F.col("_t").isNotNull().alias("good")).mapInArrow(count, "bucket long, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect())
-    table = np.ones((2, buckets))
-    for bucket, raw, target in counts:
-        table[:, bucket] += raw, target
-    share = np.log(table / table.sum(1, keepdims=True))
-    return share[1] - share[0]
+    table = np.zeros((2, buckets))
+    for bucket, raw, target in counts:  # add-one smoothing over the buckets in use
+        table[:, bucket] = raw + 1, target + 1
+    share = table / np.maximum(table.sum(1, keepdims=True), 1)
+    return np.log(np.where(share[0] > 0, share[1], 1) / np.where(share[0] > 0, share[0], 1))
 
 
 def resample(docs: DataFrame, trusted: DataFrame, keep_share: float = KEEP_SHARE, buckets: int = BUCKETS,
