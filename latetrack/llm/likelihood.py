@@ -106,6 +106,20 @@ def _model_ids(words: Vocabulary, raw: np.ndarray, at: np.ndarray) -> tuple[np.n
     return np.insert(ids, hashed.first[1:], END), hashed.first + np.arange(len(at)), hashed, ids, count, frequent
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the parameter sets of one task, each weighted by the tokens it has seen."""
+    seen, total = 0, {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            n = row.pop("seen")
+            seen += n
+            for k, v in row.items():
+                total[k] = total.get(k, 0.0) + n * np.frombuffer(v, np.float32).astype(np.float64)
+    if seen:
+        yield pa.RecordBatch.from_arrays([pa.array([seen]), *[pa.array([v.tobytes()], pa.binary()) for v in total.values()]],
+                                         ["seen", *total])
+
+
 def train_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS, share: float = ROUND_SHARE,
                 shards: int = SHARDS) -> Parameters:
     """Train on a seeded share of the documents per round, in parallel shards whose weights are averaged.
@@ -131,12 +145,13 @@ def train_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS, share:
 
         picked = docs.where((place >= turn * share) & (place < (turn + 1) * share)).select("doc_id", "text")
         fields = ", ".join(f"{k} binary" for k in sorted(p))
-        found = (picked.repartition(shards, F.xxhash64("doc_id", "text")).select("text")
-                 .mapInArrow(run, f"seen long, {fields}").orderBy("seen", "recur").collect())
+        schema = f"seen long, {fields}"
+        found = (picked.repartition(shards, F.xxhash64("doc_id", "text")).select("text").mapInArrow(run, schema)
+                 .coalesce(shards).mapInArrow(_add_up, schema).collect())
         if found:
-            weight = np.array([r["seen"] for r in found], float) / sum(r["seen"] for r in found)
-            p = {k: sum(w * np.frombuffer(r[k], np.float32) for w, r in zip(weight, found, strict=True)).reshape(v.shape).astype(np.float32)
-                 for k, v in p.items()}
+            found.sort(key=lambda r: (r["seen"], r["recur"]))  # one order, one rounding
+            seen = sum(r["seen"] for r in found)
+            p = {k: (sum(np.frombuffer(r[k]) for r in found) / seen).reshape(v.shape).astype(np.float32) for k, v in p.items()}
     return p
 
 
