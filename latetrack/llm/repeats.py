@@ -2,9 +2,11 @@
 
 A byte goes if it lies in a string of ``length`` bytes that also starts somewhere else. Every such
 string is filed under one anchor, the lowest-hashed short piece inside it, so equal strings meet under
-the same anchor. Most anchors are settled by counting. For the others the surroundings are brought
-together and their suffixes sorted: polynomial prefix hashes and a binary search give the common
-extension of two suffixes, which makes each comparison of the mergesort logarithmic in the length.
+the same anchor. Most anchors are settled by counting. The others are cut into blocks of a few starts
+and filed again, under the bytes that all strings of a block share, so that even a passage found in a
+third of all documents leaves only groups that differ in a few bytes at the edges. There suffixes are
+sorted: polynomial prefix hashes and a binary search give the common extension of two suffixes, which
+makes each comparison of the mergesort logarithmic in the length; matches are then checked byte by byte.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ LENGTH = 400
 # Bytes of text whose suffixes one task sorts together.
 SORT_BYTES = 1 << 23
 _PLACE = np.uint64((1 << 31) - 1)
+RUN = "row long, first long, last long, place long, anchor long, around long"
 
 
 class Prefixes:
@@ -87,14 +90,44 @@ def _find_anchors(length: int):
     return run
 
 
+def _wanted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
+    """The bytes of each text and the runs to look at in it."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield buffers(batch.column(0).slice(k, 1))[0], batch.column(1)[k].values
+
+
+def _split_runs(length: int, width: int):
+    """Cut runs into blocks of ``width`` starts, each filed under the bytes its strings share."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for raw, wanted in _wanted_runs(batches):
+            text = Prefixes(raw)
+            first, last, place, anchor = (wanted.field(c).to_numpy() for c in ("first", "last", "place", "anchor"))
+            low = (first - place) // width
+            count = (last - place) // width - low + 1
+            of = np.repeat(np.arange(len(first)), count)
+            block = low[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+            begin = place[of] + block * width
+            s, e = np.maximum(begin, first[of]), np.minimum(begin + width - 1, last[of])
+            core = mix(text.hash(begin + width - 1, begin + length) ^ mix((anchor[of] + block).view(np.uint64)))
+            around = mix(text.hash(s, e + length) ^ mix(((s - begin) * width + e - s).view(np.uint64)))
+            yield pa.RecordBatch.from_arrays(
+                [wanted.field("row").take(pa.array(of)), *[pa.array(x) for x in (s, e, begin + width - 1)],
+                 pa.array(core.view(np.int64)), pa.array(around.view(np.int64))], ["row", "first", "last", "place", "anchor", "around"])
+
+    return run
+
+
 def _cut_surroundings(length: int):
     """The bytes around every wanted anchor of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                raw = (batch.column(0)[k].as_py() or "").encode()
-                wanted = batch.column(1)[k].as_py()
-                yield pa.RecordBatch.from_pylist([{**w, "bytes": raw[w["first"]:w["last"] + length]} for w in wanted])
+        for raw, wanted in _wanted_runs(batches):
+            first, last, place = (wanted.field(c).to_numpy() for c in ("first", "last", "place"))
+            whole = raw.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [wanted.field("row"), wanted.field("anchor"), wanted.field("first"), pa.array(place - first),
+                 pa.array([whole[s:e + length] for s, e in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())],
+                ["row", "anchor", "first", "back", "bytes"])
 
     return run
 
@@ -179,6 +212,10 @@ def repeated_starts(texts: list[bytes], group: np.ndarray, back: np.ndarray, len
         order = suffix_order(text, ask, at, end)
         p, q = order[:-1], order[1:]
         shared = np.where(ask[p] == ask[q], text.common(at[p], at[q], np.minimum(end[p] - at[p], end[q] - at[q])), 0)
+        for k in np.flatnonzero(shared >= length).tolist():  # equal hashes may lie, bytes do not
+            one, other = (text.raw[at[x[k]]:at[x[k]] + shared[k]] for x in (p, q))
+            if not np.array_equal(one, other):
+                shared[k] = np.argmax(one != other)
         longest = np.zeros(len(ask), np.int64)
         np.maximum.at(longest, p, shared)
         np.maximum.at(longest, q, shared)
@@ -240,6 +277,25 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
 
+def _settle_by_count(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of runs that occur again as a whole, and one run of each kind that must be looked into.
+
+    Equal runs are counted before the shuffle; only anchors with runs of several kinds stay open.
+    """
+    kinds = staged(runs.groupBy("anchor", "around").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last", "place")).alias("one")), "repeat-kinds")
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    copied = runs.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
+    return (copied.select("row", F.col("first").alias("s"), (F.col("last") + length).alias("e")),
+            kinds.join(mixed, "anchor").select("anchor", "one.*"))
+
+
+def _with_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Texts that hold any of the runs, once each, with the list of their runs."""
+    wanted = runs.groupBy("row").agg(F.collect_list(F.struct("row", "anchor", "first", "last", "place")).alias("wanted"))
+    return texts.join(wanted, "row").dropDuplicates(["row"]).select("text", "wanted")
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of every text: doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans.
 
@@ -249,21 +305,15 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    anchors = staged(texts.select("row", "text").mapInArrow(
-        _find_anchors(length), "row long, first long, last long, place long, anchor long, around long"), "repeat-anchors")
-    # Equal surroundings are counted before the shuffle and enter the sort once.
-    kinds = staged(anchors.groupBy("anchor", "around").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last", "place")).alias("one")), "repeat-kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    open_kinds = kinds.join(mixed, "anchor").select("anchor", "around", "one.*")
-    wanted = open_kinds.groupBy("row").agg(F.collect_list(F.struct(
-        "row", "anchor", "first", "last", (F.col("place") - F.col("first")).alias("back"))).alias("wanted"))
-    around = texts.join(wanted, "row").dropDuplicates(["row"]).select("text", "wanted").mapInArrow(
-        _cut_surroundings(length), "row long, anchor long, first long, last long, back long, bytes binary")
+    runs = staged(texts.select("row", "text").mapInArrow(_find_anchors(length), RUN), "repeat-anchors")
+    copied, unsettled = _settle_by_count(runs, length)
+    blocks = staged(_with_texts(texts, unsettled).mapInArrow(_split_runs(length, max(1, length // 50)), RUN), "repeat-blocks")
+    copied_blocks, unsettled = _settle_by_count(blocks, length)
+    around = _with_texts(texts, unsettled).mapInArrow(
+        _cut_surroundings(length), "row long, anchor long, first long, back long, bytes binary")
     sorted_out = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_groups(length), "row long, s long, e long")
-    copied = anchors.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").select(
-        "row", F.col("first").alias("s"), (F.col("last") + length).alias("e"))
-    spans = staged(copied.unionByName(sorted_out).groupBy("row").agg(F.collect_set(F.struct("s", "e")).alias("spans")), "repeat-spans")
+    spans = copied.unionByName(copied_blocks).unionByName(sorted_out)
+    spans = staged(spans.groupBy("row").agg(F.collect_set(F.struct("s", "e")).alias("spans")), "repeat-spans")
     return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>")
 
