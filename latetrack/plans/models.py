@@ -69,7 +69,7 @@ def fusion_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.join(table_cols, "order_id", "left").join(history, "order_id", "left").checkpoint(eager=True)
 
 
-def rank_fusion(df: DataFrame, features: list[str], threshold: float = 0.003, top_n: int = 120) -> DataFrame:
+def rank_fusion(df: DataFrame, features: list[str], threshold: float = 0.003, top_n: int = 30) -> DataFrame:
     """Union of correlation-kept, top-N mutual information and top-N forest features; capped at N by mean rank."""
     spark = df.sparkSession
     corr = prep.correlation_ranking(df, features, zero_fill=True)
@@ -242,7 +242,8 @@ def score_orders(spark: SparkSession, orders: DataFrame, models_dir: str) -> tup
     """Score rows with the newest bundle; also report how many values of each feature were filled with 0."""
     model, info = mdl.load_latest_bundle(spark, models_dir)
     feats = info["features"]
-    missing = orders.agg(*[(F.count_if(F.col(f).isNull() | F.isnan(F.col(f).cast("double")))
+    missing = orders.agg(*[(F.count_if(F.col(f).isNull() | F.isnan(F.col(f).cast("double"))
+                                       | (F.abs(F.col(f).cast("double")) == float("inf")))
                             if f in orders.columns else F.count(F.lit(1))).alias(f) for f in feats]).collect()[0]
     filled = spark.createDataFrame([(f, f in orders.columns, int(missing[f])) for f in feats],
                                    "feature string, present boolean, filled_with_zero bigint")
