@@ -56,10 +56,21 @@ def test_near_copies_match_brute_force(documents):
         label = [min(label[j] for j in range(len(texts)) if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]))
                  for i in range(len(texts))]
     out = {r["doc_id"]: r for r in near_copies.near_copy_classes(documents(list(enumerate(texts)) + ODD)).collect()}
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in runs) - 1 for a in runs]
     assert [out[i]["class_id"] for i in range(len(texts))] == label
+    assert [out[i]["n_links"] for i in range(len(texts))] == links
     assert all(out[i]["class_id"] == i for i in (901, 902, 903, 904))
 
 
+def test_near_copies_are_the_same_in_blocks_of_any_size(documents, monkeypatch):
+    rng = random.Random(9)
+    base = prose(rng, 60).split()
+    docs = documents([(i, " ".join("changed" if k == i % 50 else w for k, w in enumerate(base))) for i in range(80)])
+    whole = sorted(near_copies.near_copy_classes(docs).collect())
+    monkeypatch.setattr(near_copies, "BLOCK_RUNS", 500)
+    assert sorted(near_copies.near_copy_classes(docs).collect()) == whole
+
+
 def test_banding_reaches_its_recall():
     bands, rows = near_copies.banding(0.8, 0.999, 128)
     assert bands * rows <= 128 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
