@@ -150,6 +150,12 @@ def prediction_summary(df: DataFrame, p: str = "predicted_delay_days") -> DataFr
     return agg.select("total_predictions", "mean", F.lit(med).cast("double").alias("median"), "min", "max")
 
 
+def high_risk_summary(df: DataFrame, threshold: float = 5.0, p: str = "predicted_delay_days") -> DataFrame:
+    """Number, mean and maximum of the predictions at or above the threshold (NULL mean and maximum if none)."""
+    return df.where(F.col(p) >= threshold).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(p).alias("mean"), F.max(p).alias("max"))
+
+
 def high_risk_orders(df: DataFrame, threshold: float = 5.0, p: str = "predicted_delay_days") -> DataFrame:
     """Orders predicted at or above the threshold, ranked by prediction (ties by order id).
 

@@ -262,7 +262,10 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = spark.read.parquet(f"{run}/scored")
     reporting.write_report(filled, f"{run}/reports", "filled_features")
     reporting.write_report(evaluation.prediction_summary(out), f"{run}/reports", "prediction_summary")
-    reporting.write_report(evaluation.high_risk_orders(out, 5.0), f"{run}/reports", "high_risk_orders")
+    risky = evaluation.high_risk_orders(out)
+    reporting.write_report(risky, f"{run}/reports", "high_risk_orders", bounded=False)
+    reporting.write_report(risky.where("rank <= 5"), f"{run}/reports", "high_risk_top")
+    reporting.write_report(evaluation.high_risk_summary(out), f"{run}/reports", "high_risk_summary")
     return out.select("order_id", "predicted_delay_days", "delay_category", "risk_level")
 
 

@@ -21,14 +21,14 @@ def run_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
-def write_report(df: DataFrame, report_dir: str, kind: str, stamp: str | None = None) -> str:
-    """Write a small report table as one headered CSV folder ``<kind>_<stamp>``; returns its path.
+def write_report(df: DataFrame, report_dir: str, kind: str, stamp: str | None = None, bounded: bool = True) -> str:
+    """Write a report table as one headered CSV folder ``<kind>_<stamp>``; returns its path.
 
-    Report tables have a bounded number of rows (metrics, bands, top-k), so they are
-    coalesced to a single file for readers.
+    Tables with a bounded number of rows (metrics, bands, top-k) become a single file for
+    readers; pass ``bounded=False`` for tables that grow with the orders, which keep one file per task.
     """
     path = f"{report_dir}/{kind}_{stamp or run_stamp()}"
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (df.coalesce(1) if bounded else df).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 

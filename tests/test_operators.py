@@ -371,3 +371,9 @@ def test_seeded_sample_equals_smallest_hashes(spark):
     ranked = df.withColumn("_h", seeded_unit_hash("order_id", 42)).orderBy("_h", "order_id").limit(300)
     assert got == {r["order_id"] for r in ranked.collect()}
     assert evaluation.seeded_sample(df, 6000).count() == 5000
+
+
+def test_high_risk_summary_counts_the_threshold_itself(spark):
+    df = spark.createDataFrame([("a", 4.9), ("b", 5.0), ("c", 8.0), ("d", None)], "order_id string, predicted_delay_days double")
+    assert tuple(evaluation.high_risk_summary(df).first()) == (2, 6.5, 8.0)
+    assert tuple(evaluation.high_risk_summary(df, 9.0).first()) == (0, None, None)
