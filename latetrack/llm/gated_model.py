@@ -143,18 +143,17 @@ def train(p: Parameters, ids: np.ndarray, end_id: int, rate: float = 0.01) -> Pa
     """One pass of truncated backpropagation over documents that each close with ``end_id``.
 
     The text is cut into parallel streams; states carry over from window to window and start anew
-    after every end. Too little text for one window leaves the parameters as they are.
+    after every end. Every word is learned from: the last window may be shorter, and the first words
+    fill up the last stream.
     """
     p = {k: v.copy() for k, v in p.items()}
-    streams = min(STREAMS, len(ids) // (2 * WINDOW))
-    if streams < 1:
-        return p
-    length = len(ids) // streams
-    text = ids[:streams * length].reshape(streams, length).T
+    streams = max(1, min(STREAMS, len(ids) // (2 * WINDOW)))
+    length = -(-len(ids) // streams)
+    text = np.resize(ids, streams * length).reshape(streams, length).T
     before = np.vstack([np.full((1, streams), end_id), text[:-1]])
     h = np.zeros((streams, p["recur"].shape[0]), np.float32)
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    for n, at in enumerate(range(0, length - WINDOW + 1, WINDOW), 1):
+    for n, at in enumerate(range(0, length, WINDOW), 1):
         prev = before[at:at + WINDOW]
         grads, h = _gradients(p, h, prev, text[at:at + WINDOW], prev == end_id)
         norm = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))

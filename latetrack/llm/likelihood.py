@@ -25,10 +25,11 @@ FOLDS, HELD_FOLD = 7, 2
 FREQUENT_WORDS = 1 << 18
 MODEL_WORDS = 2_048
 END, OTHER = 0, 1
-# Each round trains on its own share of the training documents, split over the shards, and averages.
+# The rounds divide all training documents among them; each splits its own over shards and averages.
 ROUNDS = 2
-ROUND_SHARE = 0.05
-SHARDS = 8
+SHARD_TOKENS = 1 << 20
+# So many parameter sets are added up together, and at most so many reach the driver.
+SETS_TOGETHER = 16
 FLUSH_WORDS = 1 << 22
 GROUP_BYTES = 1 << 24
 
@@ -106,48 +107,64 @@ def _model_ids(words: Vocabulary, raw: np.ndarray, at: np.ndarray) -> tuple[np.n
     return np.insert(ids, hashed.first[1:], END), hashed.first + np.arange(len(at)), hashed, ids, count, frequent
 
 
+def _training_ids(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[np.ndarray]:
+    """Ids of all documents in long runs; texts are hashed in small chunks, which take far more memory."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        for _, _, raw, at in chunks(batch):
+            held.append(_model_ids(words, raw, at)[0].astype(np.int32))
+            if sum(map(len, held)) > FLUSH_WORDS:
+                yield np.concatenate(held)
+                held.clear()
+    if held:
+        yield np.concatenate(held)
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the parameter sets of one task, each weighted by the tokens it has seen."""
+    """Sum the parameter sets of one task, which are weighted by the tokens they have seen."""
     seen, total = 0, {}
     for batch in batches:
         for row in batch.to_pylist():
-            n = row.pop("seen")
-            seen += n
+            seen += row.pop("seen")
             for k, v in row.items():
-                total[k] = total.get(k, 0.0) + n * np.frombuffer(v, np.float32).astype(np.float64)
+                total[k] = total.get(k, 0.0) + np.frombuffer(v)
     if seen:
         yield pa.RecordBatch.from_arrays([pa.array([seen]), *[pa.array([v.tobytes()], pa.binary()) for v in total.values()]],
                                          ["seen", *total])
 
 
-def train_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS, share: float = ROUND_SHARE,
-                shards: int = SHARDS) -> Parameters:
-    """Train on a seeded share of the documents per round, in parallel shards whose weights are averaged.
+def train_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Parameters:
+    """Train once on every document, in parallel shards whose weights are averaged after each round.
 
-    A task reads its documents batch by batch; only ``shards`` parameter sets reach the driver.
+    The number of shards grows with the tokens. A task reads its documents batch by batch, and
+    parameter sets are added up on the cluster until a few are left for the driver.
     """
+    shards = max(1, -(-words.tokens // (rounds * SHARD_TOKENS)))
     p = gated_model.initial_parameters(words.model_counts)
     shared_words = docs.sparkSession.sparkContext.broadcast(words)
-    place = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
+    turn_of = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(rounds))
     for turn in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast(p)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, seen = start.value, 0
-            for batch in batches:
-                for _, _, raw, at in chunks(batch, max_bytes=GROUP_BYTES):
-                    ids = _model_ids(shared_words.value, raw, at)[0]
-                    own = gated_model.train(own, ids, END)
-                    seen += len(ids)
+            for ids in _training_ids(batches, shared_words.value):
+                own = gated_model.train(own, ids, END)
+                seen += len(ids)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), *[pa.array([own[k].tobytes()], pa.binary()) for k in sorted(own)]],
+                yield pa.RecordBatch.from_arrays([pa.array([seen]), *[pa.array([(own[k].astype(np.float64) * seen).tobytes()], pa.binary()) for k in sorted(own)]],
                                                  ["seen", *sorted(own)])
 
-        picked = docs.where((place >= turn * share) & (place < (turn + 1) * share)).select("doc_id", "text")
+        picked = docs.where(turn_of == turn).select("doc_id", "text")
         fields = ", ".join(f"{k} binary" for k in sorted(p))
         schema = f"seen long, {fields}"
-        found = (picked.repartition(shards, F.xxhash64("doc_id", "text")).select("text").mapInArrow(run, schema)
-                 .coalesce(shards).mapInArrow(_add_up, schema).collect())
+        sums = (picked.repartition(shards, F.xxhash64("doc_id", "text")).select("text").mapInArrow(run, schema)
+                .coalesce(shards).mapInArrow(_add_up, schema))
+        left = shards
+        while left > SETS_TOGETHER:
+            left = -(-left // SETS_TOGETHER)
+            sums = sums.repartition(left).sortWithinPartitions("seen", "recur").mapInArrow(_add_up, schema)
+        found = sums.collect()
         if found:
             found.sort(key=lambda r: (r["seen"], r["recur"]))  # one order, one rounding
             seen = sum(r["seen"] for r in found)

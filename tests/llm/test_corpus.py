@@ -197,6 +197,16 @@ def test_scores_use_exact_counts(documents):
         assert out[i]["score"] < 0 and out[i]["train_tokens"] == len(seen)
 
 
+def test_model_learns_from_every_document(documents, monkeypatch):
+    docs = documents([(i, f"own{i} " * 3) for i in range(300)])
+    words = likelihood.build_vocabulary(likelihood.count_words(docs), 300)
+    before = likelihood.gated_model.initial_parameters(words.model_counts)["inputs"]
+    for tokens in (1 << 20, 30):  # one shard, and more than are added up at once
+        monkeypatch.setattr(likelihood, "SHARD_TOKENS", tokens)
+        after = likelihood.train_model(docs, words)["inputs"]
+        assert (after != before).any(1)[2:302].all()
+
+
 def test_resampling_prefers_the_target(spark, documents):
     rng = random.Random(8)
     good = [(i, " ".join(rng.choices(["sun", "sea", "tree", "hill"], k=30))) for i in range(60)]
