@@ -1,9 +1,9 @@
 """Find personal data by fixed patterns and a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. A random field then
-labels all number-like tokens of a document together: neighbours form a chain, and tokens with equal
-or similar digits are tied by skip edges however far apart they are, so a number that was recognised
-once is also recognised where it is written without its usual form.
+labels all number-like tokens of a document together: neighbours form a chain, and skip edges tie
+tokens to a recognised one with equal or similar digits however far apart they are, so a number that
+was recognised once is also recognised wherever it is written without its usual form.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 # Numbers of fewer digits repeat by chance and are never tied by skip edges.
 MIN_TIED_DIGITS = 9
+# Log potential of a label that a pattern gave: no number of unlabelled repeats outweighs it.
+RECOGNISED = 1e6
 ROUNDS = 20
 NEAR = 3
 
@@ -88,9 +90,9 @@ class Graph(NamedTuple):
 def token_graph(text: str, found: dict[str, list[Span]]) -> Graph:
     """Tokens are the pattern matches and all other numbers.
 
-    Skip edges tie each token to the next one with the same digits, and to the next whose last nine
-    digits agree (a number with and without its country code): a chain of repeats and never all
-    pairs, so a number repeated a thousand times adds a thousand edges.
+    A skip edge ties each token to the first recognised one with the same digits, or else to the first
+    whose last nine digits agree (a number with and without its country code). Every repeat is one step
+    from a known label, and a number repeated a thousand times adds a thousand edges.
     """
     items = sorted((s, e, k + 1) for k, kind in enumerate(KINDS) for s, e in found[kind])
     taken: list[tuple[int, int, int]] = []
@@ -105,24 +107,26 @@ def token_graph(text: str, found: dict[str, list[Span]]) -> Graph:
             tokens.append((*m.span(), 0))
     tokens = sorted(tokens + taken)
     chain = [(i - 1, i) for i in range(1, len(tokens)) if tokens[i][0] - tokens[i - 1][1] <= NEAR]
-    skip: set[Span] = set()
-    seen: dict[str, int] = {}
-    for i, (s, e, _) in enumerate(tokens):
+    keys, known = [], {}
+    for i, (s, e, label) in enumerate(tokens):
         word = text[s:e]
         digits = _NOT_DIGIT.sub("", word)
-        keys = [word] if "@" in word else [digits, "~" + digits[-MIN_TIED_DIGITS:]] if len(digits) >= MIN_TIED_DIGITS else []
-        for key in keys:
-            if key in seen:
-                skip.add((seen[key], i))
-            seen[key] = i
-    return Graph([t[:2] for t in tokens], np.array([t[2] for t in tokens], int), chain, sorted(skip))
+        keys.append([word] if "@" in word else [digits, "~" + digits[-MIN_TIED_DIGITS:]] if len(digits) >= MIN_TIED_DIGITS else [])
+        for key in keys[-1] if label else []:
+            known.setdefault(key, i)
+    skip = []
+    for i, own in enumerate(keys):
+        first = next((known[key] for key in own if known.get(key, i) != i), i)
+        if first != i:
+            skip.append((first, i))
+    return Graph([t[:2] for t in tokens], np.array([t[2] for t in tokens], int), chain, skip)
 
 
 def message_passing(graph: Graph, weights: Potentials, rounds: int = ROUNDS) -> np.ndarray:
     """Most likely label of each token by damped loopy belief propagation."""
     n, kinds = len(graph.labels), len(KINDS) + 1
     own = np.zeros((n, kinds))
-    own[np.arange(n), graph.labels] = np.where(graph.labels > 0, 12.0, weights.outside)
+    own[np.arange(n), graph.labels] = np.where(graph.labels > 0, RECOGNISED, weights.outside)
     edges = np.array(graph.chain + graph.skip, int).reshape(-1, 2)
     if not len(edges):
         return own.argmax(1)

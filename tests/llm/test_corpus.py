@@ -184,6 +184,14 @@ def test_personal_data_patterns_and_repeats():
     assert found["card"] == base["card"]
 
 
+@pytest.mark.parametrize("repeats_of_it", [1, 3, 10, 500])
+def test_every_repeat_of_a_recognised_number_is_found(repeats_of_it):
+    # Made-up numbers; some repeats come before the recognised form.
+    text = "at 243 555 1435 or +1 243 555 1435" + " then 243 555 1435" * repeats_of_it + " not 987 654 3210"
+    found = personal_data.find_spans(text, personal_data.Potentials(2.0, 0.5, 4.6))[1]
+    assert len(found["phone"]) == repeats_of_it + 2
+
+
 def test_scores_use_exact_counts(documents):
     rng = random.Random(7)
     pairs = [(i, prose(rng, 30, 50)) for i in range(40)] + ODD[:3]
