@@ -4,7 +4,8 @@ A byte goes if it lies in a string of ``length`` bytes that also starts somewher
 string is filed under one anchor, the lowest-hashed short piece inside it, so equal strings meet under
 the same anchor. Most anchors are settled by counting. The others are cut into blocks of a few starts
 and filed again, under the bytes that all strings of a block share, so that even a passage found in a
-third of all documents leaves only groups that differ in a few bytes at the edges. There suffixes are
+third of all documents leaves only groups that differ in a few bytes at the edges. Groups that still hold many kinds are filed by single starts, where equal
+strings are counted, so no group grows with the corpus. In the others suffixes are
 sorted: polynomial prefix hashes and a binary search give the common extension of two suffixes, which
 makes each comparison of the mergesort logarithmic in the length; matches are then checked byte by byte.
 """
@@ -26,6 +27,8 @@ from latetrack.llm.words import BASE, INVERSE_BASE, buffers, chunks, mix, powers
 LENGTH = 400
 # Bytes of text whose suffixes one task sorts together.
 SORT_BYTES = 1 << 23
+# Groups with more kinds of surroundings are never sorted but counted start by start.
+SORT_KINDS = 1 << 10
 _PLACE = np.uint64((1 << 31) - 1)
 RUN = "row long, first long, last long, place long, anchor long, around long"
 
@@ -287,7 +290,7 @@ def _settle_by_count(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     copied = runs.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
     return (copied.select("row", F.col("first").alias("s"), (F.col("last") + length).alias("e")),
-            kinds.join(mixed, "anchor").select("anchor", "one.*"))
+            kinds.join(mixed, "anchor").select("anchor", "kinds", "one.*"))
 
 
 def _with_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -296,6 +299,18 @@ def _with_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return texts.join(wanted, "row").dropDuplicates(["row"]).select("text", "wanted")
 
 
+def settle_blocks(texts: DataFrame, runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of blocks and single starts that occur again, and the runs of small groups left to sort."""
+    def count(runs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+        blocks = _with_texts(texts, runs).mapInArrow(_split_runs(length, width), RUN)
+        return _settle_by_count(staged(blocks, "repeat-blocks"), length)
+
+    copied, unsettled = count(runs, max(1, length // 50))
+    # Under a single start all strings are equal, so nothing stays open there.
+    copied_starts, _ = count(unsettled.where(F.col("kinds") > SORT_KINDS), 1)
+    return copied.unionByName(copied_starts), unsettled.where(F.col("kinds") <= SORT_KINDS)
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of every text: doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans.
 
@@ -307,8 +322,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     runs = staged(texts.select("row", "text").mapInArrow(_find_anchors(length), RUN), "repeat-anchors")
     copied, unsettled = _settle_by_count(runs, length)
-    blocks = staged(_with_texts(texts, unsettled).mapInArrow(_split_runs(length, max(1, length // 50)), RUN), "repeat-blocks")
-    copied_blocks, unsettled = _settle_by_count(blocks, length)
+    copied_blocks, unsettled = settle_blocks(texts, unsettled, length)
     around = _with_texts(texts, unsettled).mapInArrow(
         _cut_surroundings(length), "row long, anchor long, first long, back long, bytes binary")
     sorted_out = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_groups(length), "row long, s long, e long")

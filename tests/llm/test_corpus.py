@@ -135,12 +135,8 @@ def test_language_models_tell_languages_apart_and_reject_noise(spark, documents)
     assert sorted(r["doc_id"] for r in language.keep_identified(asked, model).collect()) == [1, 2]
 
 
-def test_repeated_passages_match_brute_force(documents):
-    rng = random.Random(5)
-    passage = prose(rng, 30)
-    texts = [f"{prose(rng, 8)}{passage[rng.randrange(9):]}{prose(rng, 8)}" for _ in range(12)]
-    texts += ["ab" * 60, "short", "", prose(rng, 40), texts[0]]
-    length, places = 50, {}
+def repeated_bytes(texts, length):
+    places = {}
     for i, t in enumerate(texts):
         for s in range(len(t) - length + 1):
             places.setdefault(t[s:s + length], []).append((i, s))
@@ -148,6 +144,29 @@ def test_repeated_passages_match_brute_force(documents):
     for found in places.values():
         for i, s in found if len(found) > 1 else []:
             gone[i].update(range(s, s + length))
+    return gone
+
+
+def test_passages_in_many_texts_leave_no_large_group_to_sort(documents, monkeypatch):
+    rng = random.Random(9)
+    passage = prose(rng, 50)
+    texts = [f"{prose(rng, 20)}{passage[rng.randrange(4):]}{prose(rng, 20)}" for _ in range(60)]
+    settle, left = repeats.settle_blocks, []
+    monkeypatch.setattr(repeats, "SORT_KINDS", 8)
+    monkeypatch.setattr(repeats, "settle_blocks", lambda *a: left.append(settle(*a)) or left[-1])
+    out = {r["doc_id"]: r["n_removed"] for r in repeats.cut_repeats(documents(enumerate(texts)), 200).collect()}
+    assert [out[i] for i in range(len(texts))] == [len(g) for g in repeated_bytes(texts, 200)]
+    sizes = [r["count"] for r in left[0][1].groupBy("anchor").count().collect()]
+    assert sizes and max(sizes) <= 8
+
+
+def test_repeated_passages_match_brute_force(documents):
+    rng = random.Random(5)
+    passage = prose(rng, 30)
+    texts = [f"{prose(rng, 8)}{passage[rng.randrange(9):]}{prose(rng, 8)}" for _ in range(12)]
+    texts += ["ab" * 60, "short", "", prose(rng, 40), texts[0]]
+    length = 50
+    gone = repeated_bytes(texts, length)
     out = {r["doc_id"]: r for r in repeats.cut_repeats(documents([*enumerate(texts), (901, None)]), length).collect()}
     for i, t in enumerate(texts):
         kept = "".join(c for k, c in enumerate(t) if k not in gone[i])
