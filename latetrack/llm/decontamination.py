@@ -8,16 +8,27 @@ if most words around the hit agree.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latetrack.llm.tables import staged
 
-# Word offsets that each mask looks at, as pairs of neighbours: 11011011 and 11001111.
-MASKS = ((0, 3, 6), (0, 4, 6))
-SPAN = 8
 WINDOW = 13
 AGREEMENT = 0.8
+# Word offsets that each mask looks at, with the item lengths it serves (longer items count as WINDOW).
+# For each length, its masks together hit every window in which AGREEMENT of the words agree.
+MASKS = {
+    (0, 1, 3, 6, 7): {13},
+    (0, 1, 2, 3): {4, 5, 6, 8, 9, 10, 12},
+    (0, 1, 2, 4): {5, 10, 11},
+    (0, 1, 3, 4): {5, 6, 7},
+    (0, 2, 3, 4): {5},
+    (0, 1, 2): {3},
+    (0, 1): {2},
+    (0,): {1},
+}
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -32,30 +43,49 @@ def _combine(left: Column, right: Column, skip: int, turn: int) -> Column:
     return F.zip_with(left, ahead, lambda a, b: F.shiftleft(a, turn).bitwiseXOR(b))
 
 
-def _seed_rows(texts: DataFrame, key: str, at: str) -> DataFrame:
-    """One row per mask and position: the text's id, the position and the hash of the words seen."""
-    hashed = texts.select(key, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("h"))
-    pairs = hashed.select(key, _combine(F.col("h"), F.col("h"), 1, 1).alias("u"))
-    u = F.col("u")
-    seeds = [_combine(_combine(u, u, b - a, 2), u, c - a, 3) for a, b, c in MASKS]
+def _window(text: Column) -> Column:
+    """Words that are compared at once: the whole item, if it is short."""
+    return F.least(F.size(F.array_remove(_words(text), "")), F.lit(WINDOW))
+
+
+def _seeds(hashes: Column, mask: tuple[int, ...]) -> Column:
+    """Hash of the words that a mask sees from every position; null where one is missing."""
+    out = hashes
+    for turn, skip in enumerate(mask[1:], 1):
+        out = _combine(out, hashes, skip, turn)
+    return out
+
+
+def _seed_rows(texts: DataFrame, key: str, at: str, masks: list[tuple[int, ...]]) -> DataFrame:
+    """One row per mask and position: the text's id, the position, the mask's number and its hash."""
+    hashed = texts.select(key, F.transform(_words(F.col("text")), lambda w: F.when(w != "", F.xxhash64(w))).alias("h"))
+    seeds = F.concat(*[_seeds(F.col("h"), m) for m in masks])
     # The outer form keeps Spark from repeating the hashing in a filter for empty arrays.
-    rows = pairs.select(key, F.size("u").alias("n"), F.concat(*seeds).alias("seeds")).select(
+    rows = hashed.select(key, F.size("h").alias("n"), seeds.alias("seeds")).select(
         key, "n", F.posexplode_outer("seeds").alias("p", "seed"))
-    return rows.select(key, (F.col("p") % F.greatest("n", F.lit(1))).alias(at), F.expr("seed ^ (p div greatest(n, 1))").alias("seed"))
+    mask = F.expr("p div greatest(n, 1)")
+    return rows.select(key, (F.col("p") % F.greatest("n", F.lit(1))).alias(at), mask.alias("mask"),
+                       F.col("seed").bitwiseXOR(mask).alias("seed"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, agreement: float = AGREEMENT) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, start, matched, item_words.
 
-    A leak needs a run of ``window`` words (the whole item, if shorter) of which ``agreement`` agree
+    A leak needs a run of ``WINDOW`` words (the whole item, if shorter) of which ``AGREEMENT`` agree
     with the item at one alignment; ``start`` is the word of the document where the item would begin
     (negative if only its end is there), ``matched`` counts the agreeing words. Null and empty texts
-    and texts or items of fewer words than a seed spans match nothing; rows without an id are
-    skipped; repeated rows give one result. Only ids and texts are read.
+    match nothing; rows without an id are skipped; repeated rows give one result. Only ids and texts
+    are read.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
-    hits = (_seed_rows(docs, "doc_id", "p").join(_seed_rows(items, "item_id", "q"), "seed")
+    # Masks for short items are applied to the documents only if there are such items.
+    sizes = {r[0] for r in items.select(_window(F.col("text"))).distinct().collect()}
+    masks = [m for m, served in MASKS.items() if served & sizes] or list(MASKS)[:1]
+    item_seeds = reduce(DataFrame.unionByName, [
+        _seed_rows(items.where(_window(F.col("text")).isin(*MASKS[m])), "item_id", "q", masks).where(F.col("mask") == k)
+        for k, m in enumerate(masks)]).drop("mask")
+    hits = (_seed_rows(docs, "doc_id", "p", masks).join(item_seeds, "seed")
             .select("doc_id", "item_id", (F.col("p") - F.col("q")).alias("start")).distinct())
     # The written table has a known size: Spark broadcasts it if small, and else shuffles the texts.
     hits = staged(hits, "leak-hits")
@@ -69,13 +99,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, agre
     lined = staged(lined, "leak-stretches")
     same = F.zip_with("d", "i", lambda a, b: F.when((a == b) & (a != ""), 1).otherwise(0))
     lined = lined.select("doc_id", "item_id", "start", "item_words", same.alias("same"),
-                         F.least("item_words", F.lit(window)).alias("w"))
+                         F.least("item_words", F.lit(WINDOW)).alias("w"))
 
     def total(part: Column) -> Column:
         return F.aggregate(part, F.lit(0), lambda a, b: a + b)
 
     dense = F.exists(F.sequence(F.lit(1), F.greatest(F.size("same") - F.col("w") + 1, F.lit(1))),
-                     lambda s: total(F.slice("same", s, F.col("w"))) >= F.col("w") * agreement)
+                     lambda s: total(F.slice("same", s, F.col("w"))) >= F.col("w") * AGREEMENT)
     return lined.where(dense).select("doc_id", "item_id", "start", total(F.col("same")).alias("matched"),
                                      "item_words").distinct()
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows; all texts are made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -89,6 +90,22 @@ def test_leaks_are_found_in_spite_of_replaced_words(spark, documents):
     assert decontamination.drop_leaked(docs, bench).count() == docs.count() - 2
 
 
+def test_leaks_are_found_wherever_words_are_replaced(spark, documents):
+    pairs, items, want = [], [], set()
+    for n in range(1, 14):
+        words = [f"i{n}x{k}" for k in range(n)]
+        items.append((n, " ".join(words) + "."))
+        for replaced in range(n + 1):
+            for gone in itertools.combinations(range(n), replaced) if replaced <= 3 else []:
+                copy = " ".join("other" if k in gone else w for k, w in enumerate(words))
+                if n - replaced >= 0.8 * n:
+                    want.add((len(pairs), n))
+                if n - replaced >= 0.8 * n - 1:  # and some that agree too little
+                    pairs.append((len(pairs), f"some words, {copy} and more."))
+    found = decontamination.find_leaks(documents(pairs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+
+
 def test_mix_follows_the_targets(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng, rng.randrange(1, 40)), s) for i, s in enumerate(["a"] * 300 + ["b"] * 60 + [None] * 40)]
