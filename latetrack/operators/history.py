@@ -128,6 +128,46 @@ def point_in_time_seller_history(df: DataFrame, y: str = TARGET, probes: DataFra
     )
 
 
+def group_histories(df: DataFrame, groups: Sequence[str], y: str = TARGET) -> DataFrame:
+    """Each order's delay record in several groupings, as it was known when the order was placed.
+
+    ``groups`` names columns of ``df``, such as the seller or the route. For each, the result has
+    ``<group>_prior_orders``, ``_prior_avg_delay`` and ``_prior_late_rate`` over the other orders with the
+    same value that were delivered strictly before this order's purchase. A missing group value or
+    purchase time has an empty history: no orders, and NULL for the rest.
+
+    All groupings share one time line of deliveries and purchases, so the orders are sorted once; on
+    equal times the purchase comes first. ``order_id`` must be unique.
+    """
+    bought, delivered = F.col(ORDER_TIME), F.col("order_delivered_customer_date")
+    delay = F.col(y).cast("double")
+    late = F.when(delay > 0, 1.0).otherwise(0.0)
+    # An order that was (oddly) delivered before its purchase must not count in its own history.
+    own = F.when(delivered < bought, delay)
+    entries = []
+    for g in groups:
+        value = F.col(g).cast("string").alias("_value")
+        entries.append(F.struct(F.lit(g).alias("_group"), value, delivered.alias("_t"), F.lit(1).alias("_kind"), F.lit(1.0).alias("_n"),
+                                delay.alias("_s"), late.alias("_l"), F.lit(None).cast("double").alias("_own")))
+        entries.append(F.struct(F.lit(g).alias("_group"), value, bought.alias("_t"), F.lit(0).alias("_kind"), F.lit(0.0).alias("_n"),
+                                F.lit(0.0).alias("_s"), F.lit(0.0).alias("_l"), own.alias("_own")))
+    line = df.select("order_id", F.inline(F.array(*entries))).where("_value is not null and _t is not null")
+    sums = {"n": F.col("_n"), "s": F.col("_s"), "l": F.col("_l")}
+    known = keyed_prefix(line, ["_group", "_value"], ["_t", "_kind", "order_id"], sums).where("_kind = 0").select(
+        "order_id", "_group",
+        (F.col("n") - F.col("_own").isNotNull().cast("double")).alias("n"),
+        (F.col("s") - F.coalesce("_own", F.lit(0.0))).alias("s"),
+        (F.col("l") - F.coalesce((F.col("_own") > 0).cast("double"), F.lit(0.0))).alias("l"))
+    wide = known.groupBy("order_id").agg(*[F.max(F.when(F.col("_group") == g, F.col(c))).alias(f"_{c}_{g}") for g in groups for c in "nsl"])
+    columns = []
+    for g in groups:
+        n = F.coalesce(F.col(f"_n_{g}"), F.lit(0.0))
+        columns += [n.cast("bigint").alias(f"{g}_prior_orders"),
+                    F.when(n > 0, F.col(f"_s_{g}") / n).alias(f"{g}_prior_avg_delay"),
+                    F.when(n > 0, F.col(f"_l_{g}") / n).alias(f"{g}_prior_late_rate")]
+    return df.select("order_id").join(wide, "order_id", "left").select("order_id", *columns)
+
+
 def approx_seller_delay_quantiles(df: DataFrame, accuracy: int = 10000, y: str = TARGET) -> DataFrame:
     """Exact order count and approximate median and P90 of the delay per seller.
 

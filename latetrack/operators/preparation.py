@@ -128,47 +128,62 @@ def top_correlated(df: DataFrame, features: Sequence[str], n: int, y: str = TARG
     return [f for f, c in ranked if c is not None][:n]
 
 
-def interaction_columns(top: Sequence[str]) -> dict[str, Column]:
-    """``a_x_b`` and ``a_div_b`` for each pair in rank order (0 when b is 0, NULL when either is NULL)."""
+def interaction_sql(top: Sequence[str]) -> dict[str, str]:
+    """SQL of ``a_x_b`` and ``a_div_b`` for each pair in rank order (0 when b is 0, NULL when either is NULL)."""
     out = {}
     for a, b in itertools.combinations(top, 2):
-        ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
-        out[f"{a}_x_{b}"] = ca * cb
-        out[f"{a}_div_{b}"] = F.when(ca.isNull() | cb.isNull(), F.lit(None).cast("double")).when(
-            cb == 0, F.lit(0.0)).otherwise(ca / cb)
+        x, y = f"CAST(`{a}` AS DOUBLE)", f"CAST(`{b}` AS DOUBLE)"
+        out[f"{a}_x_{b}"] = f"{x} * {y}"
+        out[f"{a}_div_{b}"] = f"CASE WHEN {x} IS NULL OR {y} IS NULL THEN NULL WHEN {y} = 0 THEN 0D ELSE {x} / {y} END"
     return out
 
 
-def polynomial_columns(top: Sequence[str], degree: int = 3) -> dict[str, Column]:
-    """``f_squared`` and, for degree 3 or more, ``f_cubed``."""
+def interaction_columns(top: Sequence[str]) -> dict[str, Column]:
+    """The interactions of ``interaction_sql`` as columns."""
+    return {name: F.expr(sql) for name, sql in interaction_sql(top).items()}
+
+
+def polynomial_sql(top: Sequence[str], degree: int = 3) -> dict[str, str]:
+    """SQL of ``f_squared`` and, for degree 3 or more, ``f_cubed``."""
     out = {}
     for f in top:
-        c = F.col(f).cast("double")
-        out[f"{f}_squared"] = c * c
+        x = f"CAST(`{f}` AS DOUBLE)"
+        out[f"{f}_squared"] = f"{x} * {x}"
         if degree >= 3:
-            out[f"{f}_cubed"] = c * c * c
+            out[f"{f}_cubed"] = f"{x} * {x} * {x}"
     return out
 
 
+def polynomial_columns(top: Sequence[str], degree: int = 3) -> dict[str, Column]:
+    """The powers of ``polynomial_sql`` as columns."""
+    return {name: F.expr(sql) for name, sql in polynomial_sql(top, degree).items()}
+
+
 def long_features(df: DataFrame, columns: dict[str, Column], key: str = "order_id") -> DataFrame:
     """One (key, feature, value) row per derived column, from one projection."""
     return df.select(key, F.inline(F.array(*[
         F.struct(F.lit(name).alias("feature"), expr.alias("value")) for name, expr in columns.items()])))
 
 
-def robust_scale(df: DataFrame, features: Sequence[str], key: str = "order_id") -> DataFrame:
-    """``(x - median) / IQR`` per feature, the IQR replaced by 1 when it is 0; NULL stays NULL."""
+def robust_scale_sql(df: DataFrame, features: Sequence[str]) -> dict[str, str]:
+    """SQL of ``(x - median) / IQR`` per feature, with the exact quantiles of ``df`` as constants.
+
+    An IQR of 0 is replaced by 1; a feature without values is only cast. NULL stays NULL.
+    """
     stats = column_quantiles(df, features, {"p25": 0.25, "median": 0.5, "p75": 0.75})
-    cols = []
+    out = {}
     for f in features:
-        r = stats.get(f)
-        if r is None or r["median"] is None:
-            cols.append(F.col(f).cast("double").alias(f))
-            continue
-        iqr = r["p75"] - r["p25"]
-        iqr = 1.0 if iqr == 0 else iqr
-        cols.append(((F.col(f).cast("double") - F.lit(r["median"])) / F.lit(iqr)).alias(f))
-    return df.select(key, *cols)
+        x, r = f"CAST(`{f}` AS DOUBLE)", stats[f]
+        if r["median"] is None:
+            out[f] = x
+        else:
+            out[f] = f"({x} - ({r['median']!r}D)) / {(r['p75'] - r['p25']) or 1.0!r}D"
+    return out
+
+
+def robust_scale(df: DataFrame, features: Sequence[str], key: str = "order_id") -> DataFrame:
+    """``(x - median) / IQR`` per feature, the IQR replaced by 1 when it is 0; NULL stays NULL."""
+    return df.select(key, *[F.expr(sql).alias(f) for f, sql in robust_scale_sql(df, features).items()])
 
 
 def feature_profile(df: DataFrame, features: Sequence[str], y: str = TARGET) -> DataFrame:
