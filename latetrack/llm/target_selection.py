@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latetrack.llm.tables import numbered
+from latetrack.llm.tables import numbered, staged
 
 MIN_N, MAX_N = 1, 1
 BUCKETS = 10_000
@@ -105,8 +105,9 @@ def draw_like_target(docs: DataFrame, target: DataFrame, min_n: int = MIN_N, max
             columns = np.array(found, np.int64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["doc_id", "n_features", "weight", "words"])
 
-    weights = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        weigh, "doc_id long, n_features long, weight long, words long")
+    # Written out, the weights are computed once: a sort reads its input twice.
+    weights = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        weigh, "doc_id long, n_features long, weight long, words long"), "target-weights")
     scored = weights.select("doc_id", "n_features", "weight", (F.col("weight") + _noise(F.col("doc_id"), seed)).alias("score"),
                             (F.col("words") >= min_words).alias("eligible"))
     placed, _ = numbered(scored, [F.desc("eligible"), F.desc("score"), F.asc("doc_id")], "target-scores", "place")
