@@ -6,11 +6,13 @@ the trained model and any other prediction alike.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latetrack.functions.expressions import band_left_closed, band_right_closed, seeded_unit_hash
-from latetrack.operators.ordering import exact_quantiles, global_prefix
+from latetrack.operators.ordering import exact_quantiles, global_prefix, keyed_prefix
 from latetrack.operators.orders import TARGET
 
 PRED = "Delayed_time_predicted"
@@ -40,16 +42,19 @@ def regression_metrics(df: DataFrame, y: str = TARGET, p: str = PRED) -> DataFra
                       F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"))
 
 
-def holdout_start(orders: DataFrame, months: int = 3, ts: str = "order_purchase_timestamp") -> Column | None:
+def holdout_start_time(orders: DataFrame, months: int = 3, ts: str = "order_purchase_timestamp") -> datetime | None:
     """Latest purchase time of ``orders`` minus ``months`` calendar months; None without any time.
 
     Pass all clean delivered orders: a later filter on the delay can drop the latest of them.
     """
     latest = orders.agg(F.max(ts)).collect()[0][0]
-    if latest is None:
-        return None
-    cut = _shift_months(latest, -months)
-    return F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return None if latest is None else _shift_months(latest, -months)
+
+
+def holdout_start(orders: DataFrame, months: int = 3, ts: str = "order_purchase_timestamp") -> Column | None:
+    """The time of ``holdout_start_time`` as a column."""
+    cut = holdout_start_time(orders, months, ts)
+    return None if cut is None else F.lit(cut.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def holdout_last_months(df: DataFrame, orders: DataFrame, months: int = 3,
@@ -96,6 +101,53 @@ def error_bands(df: DataFrame, y: str = TARGET, p: str = PRED) -> DataFrame:
         "band", "count", "pct")
 
 
+SEGMENT_BANDS = {"under_1_day": (0, 1), "from_1_to_2": (1, 2), "from_2_to_3": (2, 3), "from_3_to_5": (3, 5), "from_5_days": (5, None)}
+
+
+def errors_by_segment(df: DataFrame, dimensions: list[str], y: str = TARGET, p: str = PRED) -> DataFrame:
+    """Error size, direction and bands for every value of every dimension, and over all rows.
+
+    One row per dimension and segment, plus ``all``/``all``: orders, mae, bias (mean of actual minus
+    predicted) and the orders in five bands of the absolute error, each closed on the left. A missing
+    value is the segment ``UNKNOWN``. All dimensions come from one aggregate over grouping sets.
+    """
+    error = F.col(y) - F.col(p)
+    rows = df.select(error.alias("_e"), *[F.coalesce(F.col(d).cast("string"), F.lit("UNKNOWN")).alias(d) for d in dimensions])
+    size = F.abs("_e")
+    bands = [F.count_if((size >= low) & (size < high if high else F.lit(True))).alias(name) for name, (low, high) in SEGMENT_BANDS.items()]
+    # Exactly one dimension, or none, is set in each row; the others are NULL.
+    sets = rows.groupingSets([[d] for d in dimensions] + [[]], *dimensions).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(size).alias("mae"), F.avg("_e").alias("bias"), *bands)
+    name = F.coalesce(*[F.when(F.col(d).isNotNull(), d) for d in dimensions], F.lit("all"))
+    return sets.where("orders > 0").select(name.alias("dimension"), F.coalesce(*dimensions, F.lit("all")).alias("segment"),
+                                           "orders", "mae", "bias", *SEGMENT_BANDS)
+
+
+def distribution_distance(df: DataFrame, features: list[str], recent: str) -> DataFrame:
+    """How far each feature's distribution in ``recent`` rows is from that in the others.
+
+    Per feature: non-NULL counts, percentage of NULLs and means of both periods, and ``ks_distance``, the
+    largest difference between the two periods' shares of values up to x, over all x (NULL if a period has
+    no value). Equal values are counted before they are sorted, and the running shares are taken on the
+    range-sorted counts, so no task or key holds a whole feature.
+    """
+    new = F.col(recent)
+    long = df.select(new.alias("_new"), F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("_v"))
+                                                          for f in features])))
+    sides = {"earlier": ~F.col("_new"), "recent": F.col("_new")}
+    stats = long.groupBy("feature").agg(*[c for side, here in sides.items() for c in (
+        F.count(F.when(here, F.col("_v"))).alias(f"{side}_count"), F.count_if(here).alias(f"_{side}_rows"),
+        F.avg(F.when(here, F.col("_v"))).alias(f"{side}_mean"))])
+    counts = long.where("_v is not null").groupBy("feature", "_v").agg(*[F.count_if(here).cast("double").alias(f"_{side}") for side, here in sides.items()])
+    shares = keyed_prefix(counts, ["feature"], ["_v"], {"e": F.col("_earlier"), "r": F.col("_recent")})
+    totals = stats.select("feature", "earlier_count", "recent_count")
+    gap = F.abs(F.try_divide("e", "earlier_count") - F.try_divide("r", "recent_count"))
+    # One row per feature.
+    distance = shares.join(F.broadcast(totals), "feature").groupBy("feature").agg(F.max(gap).alias("ks_distance"))
+    nulls = [(100.0 * F.try_divide(F.col(f"_{s}_rows") - F.col(f"{s}_count"), f"_{s}_rows")).alias(f"{s}_null_pct") for s in sides]
+    return stats.join(distance, "feature", "left").select("feature", "earlier_count", "recent_count", *nulls, "earlier_mean", "recent_mean", "ks_distance")
+
+
 def error_by_delay_band(df: DataFrame, y: str = TARGET, p: str = PRED) -> DataFrame:
     """Absolute-error mean, std and count per actual-delay band, worst first; empty bands last."""
     spark = df.sparkSession

@@ -15,12 +15,12 @@ from latetrack.operators.orders import (
     CANDIDATE_FEATURES, TARGET, candidate_frame, first_items, first_payments, unique_clean_orders,
 )
 from latetrack.plans import reporting
+from latetrack.plans.training import prepare_training
 from latetrack.session import new_run_dir
 from latetrack.sources.tables import Tables
 
 MIN_TRAIN_ROWS = 100
-FINAL_PARAMS = {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1, "subsample": 0.8, "colsample": 0.8,
-                "min_child_weight": 50, "loss": "absolute"}
+FINAL_PARAMS = {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1, "subsample": 0.8, "colsample": 0.8}
 
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,21 +124,12 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, n_trials: int =
 
 def fit_final(data: DataFrame, params: dict | None = None, seed: int = 42,
               features: list[str] | None = None):
-    """Choose the number of trees on validation, refit on train plus validation; metrics for all splits.
-
-    The test split is only scored.
-    """
+    """Fit boosted trees on train plus validation rows; metrics for all splits. The test split is only scored."""
     split = data.withColumn("_split", mdl.split_column(seed=seed)).checkpoint(eager=True)
-    features, params = features or CANDIDATE_FEATURES, {**FINAL_PARAMS, **(params or {})}
-    trial = mdl.fit_pipeline(split.where(F.col("_split") == "train"), features, mdl.gbt(params, seed))
-    judged = trial.stages[0].transform(split.where(F.col("_split") == "validation"))
-    errors = trial.stages[-1].evaluateEachIteration(judged, params["loss"])
-    trees = 1 + min(range(len(errors)), key=errors.__getitem__)
-    model = mdl.fit_pipeline(split.where(F.col("_split") != "test"), features,
-                             mdl.gbt({**params, "n_estimators": trees}, seed))
+    model = mdl.fit_pipeline(split.where(F.col("_split") != "test"), features or CANDIDATE_FEATURES,
+                             mdl.gbt({**FINAL_PARAMS, **(params or {})}, seed))
     scored = model.transform(split)
-    metrics = mdl.metrics_by(scored, "_split")
-    return model, scored, metrics
+    return model, scored, mdl.metrics_by(scored, "_split")
 
 
 def _scored_output(scored: DataFrame) -> DataFrame:
@@ -262,10 +253,7 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = spark.read.parquet(f"{run}/scored")
     reporting.write_report(filled, f"{run}/reports", "filled_features")
     reporting.write_report(evaluation.prediction_summary(out), f"{run}/reports", "prediction_summary")
-    risky = evaluation.high_risk_orders(out)
-    reporting.write_report(risky, f"{run}/reports", "high_risk_orders", bounded=False)
-    reporting.write_report(risky.where("rank <= 5"), f"{run}/reports", "high_risk_top")
-    reporting.write_report(evaluation.high_risk_summary(out), f"{run}/reports", "high_risk_summary")
+    reporting.high_risk_report(out, f"{run}/reports")
     return out.select("order_id", "predicted_delay_days", "delay_category", "risk_level")
 
 
@@ -317,8 +305,12 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     reporting.write_report(fusion, reports_dir, "feature_selection")
     selected = [r["feature"] for r in fusion.where("selected").orderBy("mean_rank", "feature").collect()]
     stages.append(("selected_features", float(len(selected)), "features"))
-    everything = mdl.zero_filled(frame.select("order_id", "order_purchase_timestamp", TARGET, *selected),
-                                 selected).checkpoint(eager=True)
+    # What the preparation learns comes from the earlier months alone; it is saved for scoring.
+    chosen = frame.select("order_id", "order_purchase_timestamp", TARGET, *selected, (~earlier).alias("holdout"))
+    prepared, fitted = prepare_training(chosen, selected, run)
+    selected = fitted.features
+    stages.append(("prepared_features", float(len(selected)), "features"))
+    everything = mdl.zero_filled(prepared, selected).checkpoint(eager=True)
     data = everything.where(earlier)
     folds = mdl.cross_validate(data, selected, mdl.regressor_factories(data))
     board = mdl.leaderboard(spark, folds).checkpoint(eager=True)

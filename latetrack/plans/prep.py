@@ -23,9 +23,8 @@ def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_frame(t.orders, t.items, t.products, t.payments).checkpoint(eager=True)
 
 
-def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sparse 0/1 indicators of the master table's categorical columns, first sorted value dropped."""
-    t = Tables(spark, tables_dir)
+def encoded_categories(t: Tables) -> DataFrame:
+    """One row per master order and indicator that is set, for the master table's categorical columns."""
     m = master_orders(t.orders).select("order_id", "customer_id", "order_status")
     fi = first_items(t.items).select("order_id", "product_id", "seller_id")
     prod = clean_products(t.products).select("product_id", "product_category_name")
@@ -39,6 +38,11 @@ def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
         optional=["customer_city", "seller_city"])
 
 
+def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sparse 0/1 indicators of the master table's categorical columns, first sorted value dropped."""
+    return encoded_categories(Tables(spark, tables_dir))
+
+
 def target_skew_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skewness of the delay target and the log transform it calls for."""
     meta = prep.target_skew_transform(master_orders(Tables(spark, tables_dir).orders))

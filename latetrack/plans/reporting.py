@@ -50,6 +50,16 @@ def sla_report(scored: DataFrame, report_dir: str | None = None, prediction: str
     return long
 
 
+def high_risk_report(scored: DataFrame, report_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Orders predicted at or above the threshold, highest first, written with their count, mean, maximum and top five."""
+    stamp = run_stamp()
+    ranked = evaluation.high_risk_orders(scored, threshold)
+    write_report(ranked, report_dir, "high_risk_orders", stamp, bounded=False)
+    write_report(ranked.where("rank <= 5"), report_dir, "high_risk_top", stamp)
+    write_report(evaluation.high_risk_summary(scored, threshold), report_dir, "high_risk_summary", stamp)
+    return ranked
+
+
 def kpi_report(scored: DataFrame, report_dir: str | None = None, prediction: str = PRED) -> DataFrame:
     """The ten headline KPIs; with a folder, also the per-state, per-payment and per-price-band files."""
     summary = kpis.kpi_summary(scored, TARGET, prediction)

@@ -6,6 +6,8 @@ transactions, so one writer per table is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -115,8 +117,9 @@ LOAD_REPORT_SCHEMA = ("table string, source_records bigint, cleaned_records bigi
 
 
 def load_bronze(spark: SparkSession, sources: dict[str, DataFrame], bronze_dir: str) -> DataFrame:
-    """Incrementally load every source table into bronze; one report row per table."""
-    rows = [load_bronze_table(spark, name, df, bronze_dir) for name, df in sources.items()]
+    """Incrementally load every source table into bronze, side by side; one report row per table."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(lambda item: load_bronze_table(spark, *item, bronze_dir), sources.items()))
     cols = ["table", "source_records", "cleaned_records", "existing_records", "new_records", "loaded_records",
             "status"]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], LOAD_REPORT_SCHEMA)
