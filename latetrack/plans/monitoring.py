@@ -83,9 +83,9 @@ def monthly_retraining_backtest(spark: SparkSession, tables_dir: str) -> DataFra
         (static_rows, static, _), (rows, model, train_mae) = trained[start], trained[begins[m]]
         own = held.where(F.col("month") == F.lit(m))
         static_mae, mae = mean_error(static, own), mean_error(model, own)
-        change = lambda new, old: 100.0 * (new - old) / old if old and new is not None else None
-        gain = change(mae, static_mae)
-        out.append((m, orders, static_rows, rows, train_mae, static_mae, mae, None if gain is None else -gain, change(mae, train_mae)))
+        gain = 100.0 * (static_mae - mae) / static_mae if static_mae and mae is not None else None
+        decay = 100.0 * (mae - train_mae) / train_mae if train_mae and mae is not None else None
+        out.append((m, orders, static_rows, rows, train_mae, static_mae, mae, gain, decay))
     return spark.createDataFrame(out, schema)
 
 

@@ -87,12 +87,17 @@ def daily_late_rate_stream(stream: DataFrame, out_path: str, checkpoint: str):
 
 
 def seller_violation_stream(stream: DataFrame, items: DataFrame, out_path: str, checkpoint: str):
-    """Running delivered and violated counts per first-item seller (a stream-static join)."""
+    """Running delivered and violated counts per first-item seller (a stream-static join).
+
+    Each order's seller is written down once, before the stream starts, so that no batch reads all items.
+    """
     o = _counted_orders(stream, ["order_approved_at", "order_delivered_customer_date",
                                  "order_estimated_delivery_date"])
     dev = (days_between("order_approved_at", "order_delivered_customer_date")
            - days_between("order_approved_at", "order_estimated_delivery_date"))
-    sellers = first_items(items).select("order_id", "seller_id")
+    lookup = new_run_dir(items.sparkSession, "order-sellers")
+    first_items(items).select("order_id", "seller_id").write.mode("overwrite").parquet(lookup)
+    sellers = items.sparkSession.read.parquet(lookup)
     j = o.select("order_id", dev.alias("_dev")).join(sellers, "order_id", "inner")
     agg = j.groupBy("seller_id").agg(F.count(F.lit(1)).alias("delivered_orders"),
                                      F.sum(F.when(F.col("_dev") > 0, 1).otherwise(0)).cast("bigint")

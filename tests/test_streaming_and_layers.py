@@ -23,7 +23,7 @@ def test_stream_ingest_is_idempotent_across_restart_and_replay(spark):
     root = tempfile.mkdtemp(prefix="latetrack-stream-")
     src = f"{root}/in"
     _drop_files(spark, src, [[_o("a"), _o("b"), _o("b")], [_o("b"), _o("c"), _o("x", status="shipped")]])
-    stream = orders_stream.order_file_stream(spark, src + "/*")
+    stream = orders_stream.order_file_stream(spark, src + "/*", max_files=1)
     orders_stream.ingest_orders_stream(stream, f"{root}/bronze", f"{root}/ckpt").awaitTermination()
     first = spark.read.parquet(f"{root}/bronze/shop_orders").groupBy("order_id").count().collect()
     assert {r["order_id"]: r["count"] for r in first} == {"a": 1, "b": 2, "c": 1}
