@@ -14,7 +14,8 @@ import numpy as np
 WIDTH = 32
 CLASS_WORDS = 64
 WINDOW = 32
-STREAMS = 32
+STREAMS = 256
+RATE = 0.02
 Parameters = dict[str, np.ndarray]
 
 
@@ -36,7 +37,7 @@ def initial_parameters(counts: np.ndarray, width: int = WIDTH, seed: int = 3) ->
 
 
 def _gate(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return np.float32(0.5) * np.tanh(np.float32(0.5) * x) + np.float32(0.5)
 
 
 def _step(p: Parameters, h: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -53,6 +54,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(1, keepdims=True))
+    return x / x.sum(1, keepdims=True)
+
+
 def _by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of ``ids`` grouped by word class."""
     of_class = ids // CLASS_WORDS
@@ -71,7 +77,7 @@ def _log_probability(p: Parameters, h: np.ndarray, ids: np.ndarray) -> np.ndarra
     return out
 
 
-def score_documents(p: Parameters, ids: np.ndarray, first: np.ndarray, end_id: int, together: int = 512) -> np.ndarray:
+def score_documents(p: Parameters, ids: np.ndarray, first: np.ndarray, end_id: int, together: int = 4_096) -> np.ndarray:
     """Natural log probability of whole documents ``ids[first[i]:first[i + 1]]``.
 
     Documents of similar length run side by side; each keeps its state from one window to the next
@@ -113,33 +119,35 @@ def _gradients(p: Parameters, h: np.ndarray, before: np.ndarray, wanted: np.ndar
     grads = {k: np.zeros_like(v) for k, v in p.items()}
     flat, ids = np.concatenate(states), wanted.ravel()
     scale = np.float32(1 / len(ids))
-    miss = np.exp(_log_softmax(flat @ p["classes"] + p["class_bias"]))
+    miss = _softmax(flat @ p["classes"] + p["class_bias"])
     miss[np.arange(len(ids)), ids // CLASS_WORDS] -= 1
     miss *= scale
     grads["classes"], grads["class_bias"] = flat.T @ miss, miss.sum(0)
     d_flat = miss @ p["classes"].T
     for kind, rows in _by_class(ids):
-        miss = np.exp(_log_softmax(flat[rows] @ p["words"][kind] + p["word_bias"][kind]))
+        miss = _softmax(flat[rows] @ p["words"][kind] + p["word_bias"][kind])
         miss[np.arange(len(rows)), ids[rows] % CLASS_WORDS] -= 1
         miss *= scale
         grads["words"][kind], grads["word_bias"][kind] = flat[rows].T @ miss, miss.sum(0)
         d_flat[rows] += miss @ p["words"][kind].T
     later = np.zeros((streams, width), np.float32)
-    d_inputs = np.empty((steps, streams, 3 * width), np.float32)
+    d_inputs, d_recur = (np.empty((steps, streams, 3 * width), np.float32) for _ in range(2))
     for t in reversed(range(steps)):
         old, z, r, new, own = kept[t]
         d = d_flat[t * streams:(t + 1) * streams] + later
         d_new = d * (1 - z) * (1 - new * new)
         d_z, d_r = d * (old - new) * z * (1 - z), d_new * own * r * (1 - r)
-        d_inputs[t] = np.concatenate([d_z, d_r, d_new], 1)
-        d_own = np.concatenate([d_z, d_r, d_new * r], 1)
-        grads["recur"] += old.T @ d_own
-        later = np.where(fresh[t][:, None], np.float32(0), d * z + d_own @ p["recur"].T)
-    np.add.at(grads["inputs"], before.ravel(), d_inputs.reshape(-1, 3 * width))
+        d_inputs[t, :, :width] = d_recur[t, :, :width] = d_z
+        d_inputs[t, :, width:2 * width] = d_recur[t, :, width:2 * width] = d_r
+        d_inputs[t, :, 2 * width:], d_recur[t, :, 2 * width:] = d_new, d_new * r
+        later = np.where(fresh[t][:, None], np.float32(0), d * z + d_recur[t] @ p["recur"].T)
+    grads["recur"] = np.concatenate([k[0] for k in kept]).T @ d_recur.reshape(-1, 3 * width)
+    cells = before.reshape(-1, 1) * (3 * width) + np.arange(3 * width)
+    grads["inputs"] = np.bincount(cells.ravel(), d_inputs.ravel(), grads["inputs"].size).reshape(-1, 3 * width).astype(np.float32)
     return grads, h
 
 
-def train(p: Parameters, ids: np.ndarray, end_id: int, rate: float = 0.01) -> Parameters:
+def train(p: Parameters, ids: np.ndarray, end_id: int, rate: float = RATE) -> Parameters:
     """One pass of truncated backpropagation over documents that each close with ``end_id``.
 
     The text is cut into parallel streams; states carry over from window to window and start anew

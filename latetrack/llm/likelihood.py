@@ -31,7 +31,6 @@ SHARD_TOKENS = 1 << 20
 # So many parameter sets are added up together, and at most so many reach the driver.
 SETS_TOGETHER = 16
 FLUSH_WORDS = 1 << 22
-GROUP_BYTES = 1 << 24
 
 
 class Vocabulary(NamedTuple):
@@ -183,22 +182,39 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Pa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, model = shared.value
+        held: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            """Run the model over all held documents at once; only their word ids are kept until then."""
+            lengths = np.concatenate([n for _, n, _ in held])
+            first = np.concatenate([[0], np.cumsum(lengths)])
+            gained = gated_model.score_documents(model, np.concatenate([ids for ids, _, _ in held]), first, END) / np.log(10)
+            at = 0
+            for _, _, rows in held:
+                score = gained[at:at + rows.num_rows] + rows["score"].to_numpy()
+                at += rows.num_rows
+                yield rows.set_column(rows.schema.get_field_index("score"), "score", pa.array(score))
+            held.clear()
+
         for batch in batches:
-            for start, end, raw, at in chunks(batch, max_bytes=GROUP_BYTES):
+            for start, end, raw, at in chunks(batch):
                 ids, first, hashed, own, count, frequent = _model_ids(words, raw, at)
                 rows = end - start
                 doc = np.repeat(np.arange(rows), np.diff(hashed.first))
                 seen = np.log10(count + 1.0)
                 other = own == OTHER
-                score = gated_model.score_documents(model, ids, first, END) / np.log(10)
-                score += np.bincount(doc[other], seen[other] - other_scale, rows)
                 tokens = np.diff(first)
                 base = np.bincount(doc, seen, rows) + np.log10(words.ends + 1.0) - tokens * scale
                 rare = np.concatenate([[0], np.cumsum(~frequent)])[hashed.first].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
+                held.append((ids.astype(np.int32), tokens, pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, rows), pa.array(tokens), pa.array(np.bincount(doc[frequent], minlength=rows) + (words.ends > 0)),
-                     pa.array(base), pa.array(score), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashed.hashes[~frequent].view(np.int64)))],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                     pa.array(base), pa.array(np.bincount(doc[other], seen[other] - other_scale, rows)),
+                     pa.ListArray.from_arrays(pa.array(rare), pa.array(hashed.hashes[~frequent].view(np.int64)))],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])))
+                if sum(len(ids) for ids, _, _ in held) > FLUSH_WORDS:
+                    yield from flush()
+        if held:
+            yield from flush()
 
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
