@@ -39,7 +39,7 @@ def _unit_tables() -> tuple[np.ndarray, np.ndarray]:
     fold, letter = np.full(ALPHABET, 32, np.uint64), np.zeros(ALPHABET, bool)
     for code in range(ALPHABET):
         char = chr(code)
-        if char.isalpha() or 0xD800 <= code < 0xE000:
+        if char.isalpha():
             low = char.lower()
             fold[code] = ord(low) if len(low) == 1 and ord(low) < ALPHABET else code
             letter[code] = True
@@ -47,6 +47,8 @@ def _unit_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 _FOLD, _LETTER = _unit_tables()
+# Characters beyond 16 bits take two units; those above the letters of any script are none.
+_WIDE_LETTER = np.array([chr(code).isalpha() for code in range(ALPHABET, 0x34000)])
 
 
 def _grams(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +57,11 @@ def _grams(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     width = ((raw & 0xC0) != 0x80).astype(np.int64) + (raw >= 0xF0)
     place = np.concatenate([[0], np.cumsum(width)])[at]
     folded, letter = _FOLD[units], _LETTER[units]
+    high = np.flatnonzero((units >= 0xD800) & (units < 0xDC00))
+    code = (units[high].astype(np.int64) - 0xD800) * 1024 + units[high + 1] - 0xDC00
+    high = high[_WIDE_LETTER[np.minimum(code, len(_WIDE_LETTER) - 1)] & (code < len(_WIDE_LETTER))]
+    for unit in (high, high + 1):
+        letter[unit], folded[unit] = True, units[unit]
     doc = np.repeat(np.arange(len(at) - 1), np.diff(place))
     key = folded.copy()
     for back in range(1, ORDER):

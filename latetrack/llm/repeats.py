@@ -4,10 +4,11 @@ A byte goes if it lies in a string of ``length`` bytes that also starts somewher
 string is filed under one anchor, the lowest-hashed short piece inside it, so equal strings meet under
 the same anchor. Most anchors are settled by counting. The others are cut into blocks of a few starts
 and filed again, under the bytes that all strings of a block share, so that even a passage found in a
-third of all documents leaves only groups that differ in a few bytes at the edges. Groups that still hold many kinds are filed by single starts, where equal
-strings are counted, so no group grows with the corpus. In the others suffixes are
-sorted: polynomial prefix hashes and a binary search give the common extension of two suffixes, which
-makes each comparison of the mergesort logarithmic in the length; matches are then checked byte by byte.
+third of all documents leaves only groups that differ in a few bytes at the edges. Groups that still
+hold many kinds are filed by single starts, where equal strings are counted, so no group grows with the
+corpus. In the others suffixes are sorted: polynomial prefix hashes and a binary search give the common
+extension of two suffixes, which makes each comparison of the mergesort logarithmic in the length;
+matches are then checked byte by byte.
 """
 
 from __future__ import annotations
@@ -283,8 +284,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _settle_by_count(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Spans of runs that occur again as a whole, and one run of each kind that must be looked into.
 
-    Equal runs are counted before the shuffle; only anchors with runs of several kinds stay open.
+    Most anchors occur once. They are counted by their hash alone, and only the runs of the others are
+    carried on. Equal runs are counted before the shuffle; only anchors with runs of several kinds stay open.
     """
+    common = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    runs = staged(runs.join(common, "anchor", "left_semi"), "repeat-candidates")
     kinds = staged(runs.groupBy("anchor", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last", "place")).alias("one")), "repeat-kinds")
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")

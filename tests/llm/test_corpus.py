@@ -152,6 +152,37 @@ def test_language_models_tell_languages_apart_and_reject_noise(spark, documents)
     assert sorted(r["doc_id"] for r in language.keep_identified(asked, model).collect()) == [1, 2]
 
 
+def test_only_letters_count_as_letters(spark, documents):
+    docs = spark.createDataFrame([(i, "mira tona kalo sel", "aa") for i in range(40)], "doc_id long, text string, lang string")
+    asked = documents([(1, "\U0001F600\U0001F680" * 5), (2, "\U0001F600 mira \U00010400\U00010401"), (3, "\U00020000\U00020001"), (4, "\uFFFD 7")])
+    out = {r["doc_id"]: r["lang_pred"] for r in language.predict(asked, language.train(docs)).collect()}
+    assert out == {1: "und", 2: "aa", 3: "aa", 4: "und"}
+
+
+def test_kneser_ney_probabilities_match_the_formula():
+    text = b"abab abba cab"
+    keys, n = np.unique(language._grams(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0], return_counts=True)
+    model = language.estimate({"aa": (keys, n)})
+    grams = {tuple(int(k) >> 16 * i & 0xFFFF for i in (3, 2, 1, 0)): c for k, c in zip(keys, n, strict=True)}
+
+    def probability(gram):
+        """Interpolated Kneser-Ney: longest order by counts, shorter ones by distinct left neighbours."""
+        if not gram:
+            return 1 / 65536
+        table = grams if len(gram) == 4 else {}
+        if not table:
+            for longer in {g[3 - len(gram):] for g in grams}:
+                table[longer[1:]] = table.get(longer[1:], 0) + 1
+        once, twice = (sum(c == k for c in table.values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        same = {g: c for g, c in table.items() if g[:-1] == gram[:-1]}
+        total = sum(same.values())
+        return max(same.get(gram, 0) - discount, 0) / total + discount * len(same) / total * probability(gram[1:])
+
+    for key, logp in zip(model.keys[-1].tolist(), model.logp[-1][0], strict=True):
+        assert 2 ** logp == pytest.approx(probability(tuple(key >> 16 * i & 0xFFFF for i in (3, 2, 1, 0))))
+
+
 def repeated_bytes(texts, length):
     places = {}
     for i, t in enumerate(texts):
