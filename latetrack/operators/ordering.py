@@ -115,6 +115,34 @@ def rolling_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[st
     return blocks.withColumns(cols).where(~F.col("_copy")).drop("_block", "_copy", ROW)
 
 
+def nearest_distance(df: DataFrame, keys: Sequence[str], value: str, tie: str, k: int, out: str,
+                     block_rows: int = 1 << 20) -> DataFrame:
+    """Distance from each ``value`` to its ``k``-th nearest among the other rows with the same ``keys``.
+
+    A key with fewer other rows uses all of them; a row that is alone gets NULL. The k nearest of a
+    sorted value lie in one of the k + 1 runs of k + 1 neighbours around it. Blocks of the range-sorted
+    rows get a copy of the k rows on either side, so no key is ever one task.
+    """
+    numbered, _ = global_prefix(df, [*keys, value, tie])
+    at = F.col(ROW) % block_rows
+    blocks = numbered.withColumns({"_block": F.floor(F.col(ROW) / block_rows), "_copy": F.lit(False)})
+    for edge, step in ((at >= block_rows - k, 1), (at < k, -1)):
+        blocks = blocks.unionByName(numbered.where(edge).withColumns(
+            {"_block": F.floor(F.col(ROW) / block_rows) + step, "_copy": F.lit(True)}))
+    w = Window.partitionBy("_block", *keys).orderBy(ROW)
+    gaps = {0: F.lit(0.0), **{j: F.lead(value, j).over(w) - F.col(value) for j in range(1, k + 1)},
+            **{-j: F.col(value) - F.lag(value, j).over(w) for j in range(1, k + 1)}}
+    blocks = blocks.withColumns({f"_gap{j + k}": gap for j, gap in gaps.items()})
+    # With ``size`` neighbours in all, the nearest of every run of that length; NULL where a run leaves the key.
+    col = lambda j: F.col(f"_gap{j + k}")
+    found = []
+    for size in range(k, 0, -1):
+        runs = [F.when(col(-a).isNotNull() & col(size - a).isNotNull(), F.greatest(col(-a), col(size - a))) for a in range(size + 1)]
+        found.append(F.least(*runs))
+    return blocks.where(~F.col("_copy")).withColumn(out, F.coalesce(*found)).drop(
+        "_block", "_copy", ROW, *[f"_gap{j + k}" for j in gaps])
+
+
 def _distributed_quantiles(hist: DataFrame, qs: dict[str, float]) -> dict[str, dict[str, float | None]]:
     """Per-column quantiles from a (column, value, count) histogram, by running counts."""
     cum = keyed_prefix(hist, ["_col"], ["_v"], {"_cum": F.col("_c").cast("double")})

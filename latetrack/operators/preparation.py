@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latetrack.operators.ordering import column_quantiles
+from latetrack.functions.expressions import seeded_unit_hash
+from latetrack.operators.ordering import column_quantiles, keyed_prefix, nearest_distance
 from latetrack.operators.orders import TARGET
 
 LOW_STD_THRESHOLD = 0.01
@@ -206,32 +207,47 @@ def feature_profile(df: DataFrame, features: Sequence[str], y: str = TARGET) ->
               "corr_rank int, in_top10 boolean")
 
 
-def mutual_information(df: DataFrame, features: Sequence[str], y: str = TARGET, bins: int = 10) -> DataFrame:
-    """Binned mutual information (nats) between each feature and the target.
+def _digamma(n: Column) -> Column:
+    """Digamma of a positive number: its asymptotic series, moved up by six where it is exact to 1e-9."""
+    x = n + 6
+    series = F.log(x) - 1 / (2 * x) - 1 / (12 * x * x) + 1 / (120 * F.pow(x, 4)) - 1 / (252 * F.pow(x, 6))
+    return series - sum((1 / (n + i) for i in range(1, 6)), 1 / n)
 
-    Features are cut at approximate deciles (NULL as 0), the target is used as its
-    integer levels; joint counts come from one unpivoted aggregate and
-    ``sum p ln(p / (px py))`` from a second.
+
+def mutual_information(df: DataFrame, features: Sequence[str], y: str = TARGET, neighbours: int = 3,
+                       noise: float = 1e-10, key: str = "order_id") -> DataFrame:
+    """Mutual information (nats) between each feature and the whole-day target, by nearest neighbours.
+
+    Each value's distance to its third-nearest among rows with the same target is compared with how many
+    rows of any target lie nearer than that: the fewer, the more the feature tells. NULL counts as 0,
+    and values get noise far below their size, drawn from the key, so that ties do not distort the
+    distances. Rows whose target occurs once are left out; the result is never below 0.
+
+    Neighbours come from range-sorted values, and rows within a distance are counted by running sums
+    on one line of values and interval ends, so the work is a few sorts whatever the distribution.
     """
-    filled = df.select(F.col(y).cast("double").alias("_y"),
-                       *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
-    probs = [i / bins for i in range(1, bins)]
-    edges_row = filled.agg(*[F.percentile_approx(f, probs, 10000).alias(f) for f in features]).collect()[0]
-    binned_cols = []
-    for f in features:
-        edges = sorted(set(edges_row[f] or []))
-        expr = F.lit(len(edges))
-        for i in reversed(range(len(edges))):
-            expr = F.when(F.col(f) <= edges[i], F.lit(i)).otherwise(expr)
-        binned_cols.append(F.struct(F.lit(f).alias("feature"), expr.alias("xb")))
-    long = filled.select("_y", F.inline(F.array(*binned_cols)))
-    joint = long.groupBy("feature", "xb", "_y").agg(F.count(F.lit(1)).alias("nxy"))
-    total = filled.count()
-    px = joint.groupBy("feature", "xb").agg(F.sum("nxy").alias("nx"))
-    py = joint.groupBy("feature", "_y").agg(F.sum("nxy").alias("ny"))
-    j = joint.join(px, ["feature", "xb"]).join(py, ["feature", "_y"])
-    term = (F.col("nxy") / total) * F.log((F.col("nxy") * total) / (F.col("nx") * F.col("ny")))
-    return j.groupBy("feature").agg(F.greatest(F.sum(term), F.lit(0.0)).alias("mutual_information"))
+    scale = df.agg(*[F.avg(F.abs(F.coalesce(F.col(f"`{f}`").cast("double"), F.lit(0.0)))).alias(f) for f in features]).first()
+    cells = []
+    for i, f in enumerate(features):
+        jitter = (seeded_unit_hash(key, i) - 0.5) * (noise * max(1.0, scale[f] or 0.0))
+        cells.append(F.struct(F.lit(f).alias("feature"), (F.nanvl(F.coalesce(F.col(f"`{f}`").cast("double"), F.lit(0.0)), F.lit(0.0)) + jitter).alias("_v")))
+    long = df.select(F.col(key).alias("_id"), F.col(y).alias("_y"), F.inline(F.array(*cells)))
+    near = nearest_distance(long, ["feature", "_y"], "_v", "_id", neighbours, "_d").where("_d is not null").checkpoint(eager=True)
+    sizes = near.groupBy("feature", "_y").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    # Ends sort before equal values above and after them below, so that only nearer values are counted.
+    mark = lambda v, kind, one: F.struct(v.alias("_v"), F.lit(kind).alias("_kind"), F.lit(one).alias("_one"))
+    line = near.select("feature", "_id", F.inline(F.array(
+        mark(F.col("_v"), 1, 1.0), mark(F.col("_v") + F.col("_d"), 0, 0.0), mark(F.col("_v") - F.col("_d"), 2, 0.0))))
+    seen = keyed_prefix(line, ["feature"], ["_v", "_kind", "_id"], {"c": F.col("_one")}).where("_kind <> 1")
+    inside = seen.groupBy("feature", "_id").agg(F.sum(F.when(F.col("_kind") == 0, F.col("c")).otherwise(-F.col("c"))).alias("m"))
+    # Where all neighbours are equal, the interval is empty and holds at least the value itself.
+    rows = inside.groupBy("feature").agg(F.avg(_digamma(F.greatest("m", F.lit(1.0)))).alias("near"), F.count(F.lit(1)).cast("double").alias("all"))
+    own = sizes.groupBy("feature").agg((F.sum(F.col("n") * _digamma(F.col("n"))) / F.sum("n")).alias("own"),
+                                       (F.sum(F.col("n") * _digamma(F.least(F.col("n") - 1, F.lit(float(neighbours))))) / F.sum("n")).alias("k"))
+    found = rows.join(own, "feature").select("feature", F.greatest(_digamma(F.col("all")) + F.col("k") - F.col("own") - F.col("near"), F.lit(0.0))
+                                             .alias("mutual_information"))
+    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(found, "feature", "left").select("feature", F.coalesce("mutual_information", F.lit(0.0)).alias("mutual_information"))
 
 
 def rank_table(pairs: list[tuple[str, float | None]], score: str, spark) -> DataFrame:
