@@ -251,6 +251,40 @@ def test_personal_data_patterns_and_repeats():
     assert found["card"] == base["card"]
 
 
+def test_beliefs_match_exact_enumeration():
+    rng = np.random.default_rng(10)
+    kinds = len(personal_data.KINDS) + 1
+    for n in range(1, 6):  # trees, on which message passing is exact
+        edges = [(int(rng.integers(0, i)), i) for i in range(1, n)]
+        chain, skip = edges[::2], edges[1::2]
+        labels = np.where(rng.random(n) < 0.2, rng.integers(1, kinds, n), 0)
+        features = rng.integers(0, 12, (n, 5))
+        weights = personal_data.Potentials(1.0, 0.7, 2.0, rng.normal(size=(12, kinds)))
+        graph = personal_data.Graph([(i, i) for i in range(n)], labels, chain, skip, features)
+        own = weights.evidence[features].sum(1)
+        own[np.arange(n), labels] += np.where(labels > 0, 50.0, weights.outside)
+        exact = np.zeros((n, kinds))
+        for pick in itertools.product(range(kinds), repeat=n):
+            total = sum(own[i, k] for i, k in enumerate(pick))
+            total += sum(w * (pick[a] == pick[b]) for w, ends in ((0.7, chain), (2.0, skip)) for a, b in ends)
+            exact[np.arange(n), pick] += np.exp(total)
+        belief = personal_data.message_passing(graph, weights, 200)
+        share = np.exp(belief - belief.max(1, keepdims=True))
+        free = labels == 0
+        assert np.allclose((share / share.sum(1, keepdims=True))[free], (exact / exact.sum(1, keepdims=True))[free], atol=1e-3)
+
+
+def test_what_one_place_tells_counts_at_the_others(documents):
+    # Made-up numbers. "call" stands before all recognised ones, "code" before numbers of the same form.
+    texts = [f"please call +1 243 555 {1000 + i} today, the code {387 + i} 555 {2000 + i * 7} there" for i in range(60)]
+    weights = personal_data.learn_potentials(documents(enumerate(texts)))
+    plain, told = "the code 387 555 7702 there", "please call 387 555 7702 today"
+    phones = lambda text, weights=weights: [text[s:e] for s, e in personal_data.find_spans(text, weights)[1]["phone"]]
+    assert phones(plain) == [] and phones(told) == ["387 555 7702"]
+    assert phones(f"it was 387 555 7702 again. {told}") == ["387 555 7702"] * 2
+    assert phones(f"it was 387 555 7702 again. {told}", weights._replace(skip=0.0)) == ["387 555 7702"]
+
+
 @pytest.mark.parametrize("repeats_of_it", [1, 3, 10, 500])
 def test_every_repeat_of_a_recognised_number_is_found(repeats_of_it):
     # Made-up numbers; some repeats come before the recognised form.
