@@ -141,3 +141,55 @@ def test_batch_scoring_covers_open_orders_with_consistent_bands(spark, data_root
                else "slight delay" if p <= 7 else "severe delay")
         risk = "low" if p <= 0 else "medium" if p <= 3 else "high" if p <= 7 else "critical"
         assert (r["delay_category"], r["risk_level"]) == (cat, risk)
+
+
+def test_final_model_fits_and_ranks_its_features(spark, data_root):
+    import os
+    from latetrack.plans import models
+    folder = os.path.join(data_root, "sf0.001")
+    out = models.final_model_fit(spark, folder).withColumn("split", mdl.split_column()).toPandas()
+    assert (out["prediction_error"] == out["Delayed_time"] - out["Delayed_time_predicted"]).all()
+    fitted = out[out["split"] != "test"]
+    assert np.sqrt((fitted["prediction_error"] ** 2).mean()) < fitted["Delayed_time"].std(ddof=0)
+    ranks = models.feature_importance_ranking(spark, folder).collect()
+    assert abs(sum(r["importance"] for r in ranks) - 1) < 1e-6 and [r["rank"] for r in ranks] == list(range(1, 9))
+
+
+def test_tuning_gain_follows_from_its_columns(spark, data_root, monkeypatch):
+    import os
+    from latetrack.plans import models
+    small = lambda data: {"boosted_trees": lambda: mdl.gbt({"n_estimators": 3, "max_depth": 3})}
+    monkeypatch.setattr(mdl, "regressor_factories", small)  # a baseline of few trees, for speed
+    for r in models.tuning_gain_report(spark, os.path.join(data_root, "sf0.001"), n_trials=2).collect():
+        gain = (r["tuned"] - r["baseline"]) * (1 if r["metric"] == "r2" else -1)
+        assert abs(r["gain_pct"] - 100 * gain / r["baseline"]) < 1e-9
+
+
+def test_monthly_models_agree_until_the_hold_out_begins(spark, data_root, monkeypatch):
+    import os
+    from latetrack.plans import monitoring
+    monkeypatch.setattr(monitoring, "FINAL_PARAMS", {"n_estimators": 3, "max_depth": 3})
+    saved = []
+    keep = monitoring.save_monthly_model
+    monkeypatch.setattr(monitoring, "save_monthly_model", lambda *a: saved.append(keep(*a)) or saved[-1])
+    rows = monitoring.monthly_retraining_backtest(spark, os.path.join(data_root, "sf0.01")).orderBy("month").collect()
+    first, rest = rows[0], rows[1:]
+    assert first["static_mae"] == first["retrained_mae"] and first["gain_pct"] == 0
+    assert [r["retrained_train_orders"] for r in rows] == sorted(r["retrained_train_orders"] for r in rows)
+    assert {r["static_train_orders"] for r in rows} == {first["retrained_train_orders"]} and len(saved) == len(rows)
+    # A model is found again by the time up to which it had learned.
+    models_dir = os.path.dirname(saved[0])
+    month = rest[-1]["month"].strftime("%Y%m%d_000000")
+    assert mdl.load_latest_bundle(spark, models_dir)[1]["saved_at"] == month
+    assert mdl.load_latest_bundle(spark, models_dir, until=rest[-2]["month"].strftime("%Y%m%d_120000"))[1]["saved_at"] < month
+
+
+def test_selection_follows_from_the_ranks(spark):
+    from latetrack.plans.monitoring import selection_report
+    df, _ = _planted(spark, n=300)
+    df = df.withColumn("Delayed_time", F.round("Delayed_time")).withColumn("flat", F.lit(1.0)).withColumn("gone", F.lit(None).cast("double"))
+    rows = selection_report(df, ["x1", "x2", "flat", "gone"], top=2, min_corr=0.05).collect()
+    by = {r["feature"]: r for r in rows}
+    assert all(abs(r["mean_rank"] - (r["corr_rank"] + r["mi_rank"] + r["forest_rank"]) / 3) < 1e-12 for r in rows)
+    assert [f for f, r in by.items() if r["selected"]] == ["x1", "x2"]
+    assert by["flat"]["low_variance"] and by["flat"]["abs_corr"] is None and by["gone"]["null_count"] == 300 and not by["gone"]["low_variance"]
