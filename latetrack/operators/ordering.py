@@ -181,6 +181,19 @@ def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float]) -> dict[str
     return column_quantiles(df, [value], qs)[value]
 
 
+def value_at_rank(df: DataFrame, keys: Sequence[str], value: str, rank: Column, out: str) -> DataFrame:
+    """The value at a 1-based rank in every group, however many rows and distinct values it has.
+
+    ``rank`` may use the group's number of values, ``n``, which is also returned; a rank above it gives
+    NULL. Rows with a NULL value or key are left out.
+    """
+    some = df.where(F.col(value).isNotNull()).dropna(subset=list(keys))
+    counted = some.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = keyed_prefix(counted, keys, [value], {"_upto": F.col("_c").cast("double")})
+    sizes = placed.groupBy(*keys).agg(F.max("_upto").cast("bigint").alias("n"))
+    return placed.join(sizes, list(keys)).groupBy(*keys, "n").agg(F.min(F.when(F.col("_upto") >= rank, F.col(value))).alias(out))
+
+
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: dict[str, float]) -> DataFrame:
     """Exact per-group quantiles (linear interpolation) for values with few distinct levels.
 

@@ -1,4 +1,6 @@
-"""Watching the delay model in use: drift of its inputs, monthly retraining, and a review of its features."""
+"""Watching the delay model in use: drift of its inputs, monthly retraining, ranges around its predictions, and a review
+of its features.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latetrack.operators import models as mdl, preparation as prep
-from latetrack.operators.evaluation import distribution_distance, holdout_start_time
+from latetrack.operators.evaluation import distribution_distance, holdout_start, holdout_start_time
 from latetrack.operators.history import ORDER_TIME, group_histories
 from latetrack.operators.orders import CANDIDATE_FEATURES, TARGET, unique_clean_orders
+from latetrack.operators.ordering import value_at_rank
+from latetrack.plans import reporting
 from latetrack.plans.models import FINAL_PARAMS, MIN_TRAIN_ROWS
 from latetrack.plans.prep import encoded_categories
 from latetrack.plans.sql import CANDIDATES_CTE
@@ -23,6 +27,8 @@ from latetrack.sources.tables import Tables
 DELIVERED = "order_delivered_customer_date"
 SELECTED_FEATURES = 50
 MIN_CORRELATION = 0.05
+# Share of orders that a predicted range is meant to hold for, in tenths.
+COVERED_TENTHS = 9
 
 
 def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +95,60 @@ def monthly_retraining_backtest(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.createDataFrame(out, schema)
 
 
+def margins_by_state(errors: DataFrame) -> DataFrame:
+    """Margin that nine of ten prediction errors stay within, per state and, as state NULL, over all states.
+
+    ``errors`` has ``customer_state`` and ``error``. The margin is the error at rank 0.9 (n + 1), rounded
+    up: a new order from the same source then lies within it with a chance of at least 0.9. A group with
+    fewer errors than that has none.
+    """
+    rank = F.ceil((F.col("n") + 1) * COVERED_TENTHS / 10)
+    own = value_at_rank(errors, ["customer_state"], "error", rank, "margin").where("margin is not null")
+    every = value_at_rank(errors.select(F.lit("all").alias("group"), "error"), ["group"], "error", rank, "margin")
+    return own.select("customer_state", "margin").unionByName(every.select(F.lit(None).cast("string").alias("customer_state"), "margin"))
+
+
+def with_intervals(scored: DataFrame, margins: DataFrame) -> DataFrame:
+    """Add ``margin``, ``lower`` and ``upper`` to rows with ``customer_state`` and ``predicted_delay``."""
+    every = margins.where("customer_state is null").first()
+    margin = F.coalesce("margin", F.lit(every and every["margin"]).cast("double"))
+    p = F.col("predicted_delay")
+    return (scored.join(margins.where("customer_state is not null"), "customer_state", "left").withColumn("margin", F.when(p.isNotNull(), margin))
+            .withColumns({"lower": p - F.col("margin"), "upper": p + F.col("margin")}))
+
+
+def delay_prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted delays with a range meant to hold for nine of ten orders, tested on the last three months.
+
+    The model learns from orders delivered more than six months before the last purchase. Its errors on
+    the three months after that give the margins, which are saved beside the model for scoring.
+    """
+    features = [*HISTORY_FEATURES, *CANDIDATE_FEATURES]
+    t = Tables(spark, tables_dir)
+    clean = unique_clean_orders(t.orders)
+    begin, start = (holdout_start(clean, months) for months in (6, 3))
+    if start is None:
+        return spark.createDataFrame([], "order_id string, part string, customer_state string, Delayed_time bigint, predicted_delay double, "
+                                         "margin double, lower double, upper double, inside boolean")
+    data = mdl.zero_filled(known_features(t), features).checkpoint(eager=True)
+    states = clean.select("order_id", "customer_id").join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    part = F.when(F.col("holdout"), "holdout").when((F.col(ORDER_TIME) >= begin) & (F.col(DELIVERED) < start), "calibration")
+    rows = data.withColumn("part", part).where("part is not null").join(states.select("order_id", "customer_state"), "order_id")
+    known = data.where(F.col(DELIVERED) < begin)
+    model = mdl.fit_pipeline(known, features, mdl.gbt(FINAL_PARAMS)) if known.count() >= MIN_TRAIN_ROWS else None
+    predicted = model.transform(rows).withColumnRenamed("prediction", "predicted_delay") if model else rows.withColumn(
+        "predicted_delay", F.lit(None).cast("double"))
+    error = F.abs(F.col(TARGET) - F.col("predicted_delay"))
+    scored = predicted.select("order_id", "part", "customer_state", F.col(TARGET).cast("bigint").alias(TARGET), "predicted_delay",
+                              error.alias("error")).checkpoint(eager=True)
+    margins = margins_by_state(scored.where("part = 'calibration'")).checkpoint(eager=True)
+    if model:
+        path = mdl.save_bundle(spark, model, new_run_dir(spark, "intervals") + "/models", features, {}, "boosted_trees", reporting.run_stamp())
+        margins.write.parquet(f"{path}/margins")
+    return with_intervals(scored, margins).select("order_id", "part", "customer_state", TARGET, "predicted_delay", "margin", "lower", "upper",
+                                                  (F.col("error") <= F.col("margin")).alias("inside"))
+
+
 def feature_selection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate's fused rank and selection beside its nulls, spread and correlation, before the hold-out.
 
