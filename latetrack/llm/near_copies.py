@@ -210,9 +210,20 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, run_words
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of every class of near copies, all columns unchanged; rows without id stay."""
+    """One document of every class of near copies, all columns unchanged; rows without id stay.
+
+    Of rows that repeat a doc_id, one with the smallest text stays.
+    """
     gone = staged(near_copy_classes(docs, similarity).where("not kept").select(F.col("doc_id").alias("_gone")), "near-dropped")
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    repeated = staged(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_again")).agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("_again"), "near-repeated")
+    if repeated.isEmpty():
+        return left
+    again = left["doc_id"] == repeated["_again"]
+    one = (left.join(repeated, again, "left_semi").groupBy("doc_id")
+           .agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("_row")).select("_row.*"))
+    return left.join(repeated, again, "left_anti").unionByName(one)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_near_copies_are_the_same_in_blocks_of_any_size(documents, monkeypatch):
     assert sorted(near_copies.near_copy_classes(docs).collect()) == whole
 
 
+def test_one_row_of_every_class_and_id_stays(documents):
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    docs = documents([(1, a), (1, a), (2, a), (3, b), (4, c), (4, c), (4, c), (5, None), (5, None), (None, b), (None, b)])
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in near_copies.drop_near_copies(docs).collect())
+    assert kept == [(0, b), (0, b), (1, a), (3, b), (4, c), (5, None)]
+
+
 def test_banding_reaches_its_recall():
     bands, rows = near_copies.banding(0.8, 0.999, 128)
     assert bands * rows <= 128 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
