@@ -1,4 +1,4 @@
-"""Model jobs: importances, rank fusion, cross-validated comparison, random search, final fit,
+"""Model jobs: importances, rank fusion, cross-validated comparison, tuning, final fit,
 bundles, batch scoring, backtest and the whole training run.
 """
 
@@ -21,6 +21,9 @@ from latetrack.sources.tables import Tables
 
 MIN_TRAIN_ROWS = 100
 FINAL_PARAMS = {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1, "subsample": 0.8, "colsample": 0.8}
+# Numbers of trees that the tuning jobs choose from. Hundreds of trees, the search's own default, suit
+# a night's run: even on a thousand orders a deep tree takes about a second.
+SEARCH_TREES = (20, 60)
 
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,15 +114,15 @@ def model_cv_leaderboard(spark: SparkSession, tables_dir: str, report_dir: str |
     return board
 
 
-def hyperparameter_search(spark: SparkSession, tables_dir: str, n_trials: int = 5) -> DataFrame:
-    """Seeded random search of boosted-tree settings; the best trial by validation R² is flagged."""
-    trials = mdl.random_search(training_frame(spark, tables_dir), CANDIDATE_FEATURES, n_trials)
-    best = max(trials, key=lambda r: (r["val_r2"] if r["val_r2"] is not None else float("-inf"), -r["trial"]))
-    rows = [(r["trial"], r["n_estimators"], r["max_depth"], r["learning_rate"], r["subsample"], r["colsample"],
-             r["min_child_weight"], r["gamma"], r["val_r2"], r["val_mae"], r["fit_time"], r is best) for r in trials]
-    return spark.createDataFrame(rows, "trial int, n_estimators int, max_depth int, learning_rate double, "
-                                       "subsample double, colsample double, min_child_weight int, gamma double, "
-                                       "val_r2 double, val_mae double, fit_time double, best boolean")
+def hyperparameter_search(spark: SparkSession, tables_dir: str, n_trials: int = 50,
+                          trees: tuple[int, int] = SEARCH_TREES) -> DataFrame:
+    """Seeded search of boosted-tree settings by successive halving; the best trial by validation R² is flagged."""
+    trials = mdl.halving_search(training_frame(spark, tables_dir), CANDIDATE_FEATURES, n_trials, trees=trees)
+    columns = {"trial": "int", "max_trees": "int", "trees_fitted": "int", "n_estimators": "int", "max_depth": "int",
+               "learning_rate": "double", "subsample": "double", "colsample": "double", "min_child_weight": "int",
+               "gamma": "double", "val_r2": "double", "val_mae": "double", "fit_time": "double"}
+    rows = [(*[t[c] for c in columns], t is trials[0]) for t in trials]
+    return spark.createDataFrame(rows, ", ".join(f"{c} {kind}" for c, kind in columns.items()) + ", best boolean")
 
 
 def fit_final(data: DataFrame, params: dict | None = None, seed: int = 42,
@@ -203,8 +206,7 @@ def tuning_gain_report(spark: SparkSession, tables_dir: str, n_trials: int = 5)
     folds = mdl.cross_validate(data, CANDIDATE_FEATURES,
                                {"boosted_trees": mdl.regressor_factories(data)["boosted_trees"]})
     base = mdl.leaderboard(spark, folds).collect()[0]
-    trials = mdl.random_search(data, CANDIDATE_FEATURES, n_trials)
-    best = max(trials, key=lambda r: (r["val_r2"] if r["val_r2"] is not None else float("-inf"), -r["trial"]))
+    best = mdl.halving_search(data, CANDIDATE_FEATURES, n_trials, trees=SEARCH_TREES)[0]
     _, _, metrics = fit_final(data, best)
     test = metrics["test"]
     rows = [("mae", base["test_mae_mean"], test["mae"]), ("rmse", base["test_rmse_mean"], test["rmse"]),
@@ -316,8 +318,7 @@ def training_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     board = mdl.leaderboard(spark, folds).checkpoint(eager=True)
     reporting.write_report(board, reports_dir, "model_comparison")
     stages.append(("cv_best_test_mae", float(board.first()["test_mae_mean"]), "days"))
-    trials = mdl.random_search(data, selected, 3)
-    best = max(trials, key=lambda r: (r["val_r2"] if r["val_r2"] is not None else float("-inf"), -r["trial"]))
+    best = mdl.halving_search(data, selected, n_trials=5, trees=SEARCH_TREES)[0]
     stages.append(("search_best_val_r2", float(best["val_r2"] or 0.0), "r2"))
     out = train_and_save(spark, tables_dir, models_dir, reports_dir, best, data=data, features=selected)
     if out is not None:

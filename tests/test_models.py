@@ -155,11 +155,38 @@ def test_final_model_fits_and_ranks_its_features(spark, data_root):
     assert abs(sum(r["importance"] for r in ranks) - 1) < 1e-6 and [r["rank"] for r in ranks] == list(range(1, 9))
 
 
+def test_search_gives_the_best_trials_more_trees(spark):
+    df, _ = _planted(spark, n=400)
+    data = mdl.zero_filled(df, ["x1", "x2"])
+    search = lambda **kw: mdl.halving_search(data, ["x1", "x2"], n_trials=4, trees=(5, 9), first_trees=2, keep=2, **kw)
+    trials = search()
+    assert sorted(t["trial"] for t in trials) == [0, 1, 2, 3]
+    assert [t["val_r2"] for t in trials] == sorted((t["val_r2"] for t in trials), reverse=True)
+    # Two of four go beyond the first round, and the winner has all its trees.
+    assert sorted(t["trees_fitted"] > 2 for t in trials) == [False, False, True, True]
+    assert trials[0]["trees_fitted"] == trials[0]["max_trees"] and trials[0]["val_r2"] > 0.5
+    # The reported figures are those of a model with that many trees.
+    split = mdl.assemble(data, ["x1", "x2"]).withColumn("_split", mdl.split_column())
+    model = mdl.gbt(trials[0]).fit(split.where("_split = 'train'"))
+    again = mdl.metrics_by(model.transform(split.where("_split = 'validation'")), "_split")["validation"]
+    assert abs(again["r2"] - trials[0]["val_r2"]) < 1e-9 and abs(again["mae"] - trials[0]["val_mae"]) < 1e-9
+    # Without patience a trial ends at its first tree that brings no gain.
+    assert all(t["trees_fitted"] == 2 for t in search(patience=0))
+
+
+def test_search_without_variance_has_no_score(spark):
+    df, _ = _planted(spark, n=60)
+    flat = mdl.zero_filled(df.withColumn("Delayed_time", F.lit(2.0)), ["x1"])
+    trials = mdl.halving_search(flat, ["x1"], n_trials=2, trees=(2, 2), first_trees=2)
+    assert [(t["trial"], t["val_r2"]) for t in trials] == [(0, None), (1, None)]
+
+
 def test_tuning_gain_follows_from_its_columns(spark, data_root, monkeypatch):
     import os
     from latetrack.plans import models
     small = lambda data: {"boosted_trees": lambda: mdl.gbt({"n_estimators": 3, "max_depth": 3})}
     monkeypatch.setattr(mdl, "regressor_factories", small)  # a baseline of few trees, for speed
+    monkeypatch.setattr(models, "SEARCH_TREES", (3, 6))
     for r in models.tuning_gain_report(spark, os.path.join(data_root, "sf0.001"), n_trials=2).collect():
         gain = (r["tuned"] - r["baseline"]) * (1 if r["metric"] == "r2" else -1)
         assert abs(r["gain_pct"] - 100 * gain / r["baseline"]) < 1e-9
