@@ -247,6 +247,17 @@ def test_vector_links_match_brute_force(spark):
     assert all(out[i]["n_links"] == 0 for i in (900, 901, 902, 903))
 
 
+def test_vectors_that_visit_every_cell_are_dealt_in_small_batches():
+    rng = np.random.default_rng(7)
+    x, centres = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (rng.normal(size=(3000, 64)), rng.normal(size=(200, 64))))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(list(x), pa.list_(pa.float64()))], ["id", "v"])
+    seen, largest = 0, 0
+    for out in embeddings.deal_to_cells(batch, centres, np.full((200, 200), 2.0), 1.0):
+        seen, largest = seen + out.num_rows, max(largest, out.nbytes)
+        assert np.array_equal(np.stack(out.column(1).to_numpy(zero_copy_only=False)), x[out.column(0).to_numpy()])
+    assert seen == 3000 * 200 and largest < 10 << 20
+
+
 def test_personal_data_patterns_and_repeats():
     # Made-up addresses and numbers.
     text = ("Ann a.b@c.example.org, x@y and 10.0.0.300 but 10.0.0.3; +1 (243) 555-1435. Card 4111 1111 1111 1111, "
