@@ -1,26 +1,15 @@
-"""Staged tables and graph components shared by the corpus operators."""
+"""Numbered rows and graph components shared by the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latetrack.session import checkpoint_root, new_run_dir
+from latetrack.session import checkpoint_root, staged
 
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write a frame as Parquet in the shared run folder and read it back.
-
-    Cuts the lineage: a lost executor costs a reread of the files and never a second run of what
-    made them, and every later pass sees the same rows in the same files.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Words separated by ASCII white space; 0 for null."""
     edges = sum(((F.substring(text, at, 1).rlike(SPACES)).cast("long") for at in (1, -1)), F.lit(0))

@@ -21,7 +21,7 @@ from latetrack.plans.models import FINAL_PARAMS, MIN_TRAIN_ROWS
 from latetrack.plans.prep import encoded_categories
 from latetrack.plans.sql import CANDIDATES_CTE
 from latetrack.plans.training import GROUPS, HISTORY_FEATURES, HOLDOUT_CTE, candidate_orders, grouped_orders
-from latetrack.session import new_run_dir
+from latetrack.session import new_run_dir, staged
 from latetrack.sources.tables import Tables
 
 DELIVERED = "order_delivered_customer_date"
@@ -163,7 +163,7 @@ def feature_selection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         flags = indicators.groupBy("order_id").agg(F.collect_set("indicator").alias("_set"))
         orders = orders.join(flags, "order_id", "left").select("*", *[
             F.coalesce(F.array_contains("_set", n), F.lit(False)).cast("int").alias(n) for n in names]).drop("_set")
-    return selection_report(orders.where("not holdout").checkpoint(eager=True), [*HISTORY_FEATURES, *CANDIDATE_FEATURES, *names])
+    return selection_report(staged(orders.where("not holdout"), "selection"), [*HISTORY_FEATURES, *CANDIDATE_FEATURES, *names])
 
 
 def selection_report(df: DataFrame, features: list[str], top: int = SELECTED_FEATURES, min_corr: float = MIN_CORRELATION) -> DataFrame:

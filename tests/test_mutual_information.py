@@ -1,6 +1,7 @@
 """Nearest-neighbour mutual information against brute force and against known values; rows are made up."""
 
 import math
+import pathlib
 import random
 
 import numpy as np
@@ -52,6 +53,28 @@ def test_estimates_match_brute_force(spark):
         assert found[f] == pytest.approx(by_hand(v, y), abs=1e-8)
 
 
+@pytest.mark.parametrize("rows_per_range", [20, 100])
+def test_estimates_match_brute_force_across_ranges(spark, rows_per_range):
+    rng = np.random.default_rng(10)
+    y = np.append(rng.integers(0, 4, 300), [7, 8, 8, 9, 9, 9, 9])
+    x = np.round(np.stack([y + rng.normal(size=307), rng.exponential(size=307), rng.integers(0, 3, 307)]) * 1024) / 1024
+    df = spark.createDataFrame([(f"o{i}", int(y[i]), *map(float, x[:, i])) for i in range(307)], SCHEMA)
+    found = {r["feature"]: r["mutual_information"] for r in mutual_information(df, ["a", "b", "c"], noise=0.0, range_rows=rows_per_range).collect()}
+    for f, v in zip("abc", x, strict=True):
+        assert found[f] == pytest.approx(by_hand(v, y), abs=1e-8)
+
+
+def test_values_are_written_once_for_all_steps(spark):
+    rng = random.Random(11)
+    rows = [(f"order-{i:027d}", rng.randrange(16), rng.random(), rng.random(), rng.random()) for i in range(100_000)]
+    df = spark.createDataFrame(rows, SCHEMA).checkpoint()
+    root = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = size()
+    mutual_information(df, ["a", "b", "c"]).collect()
+    assert size() - before < 16 * 300_000  # bytes per value; a value itself takes eight
+
+
 def test_estimates_are_close_to_known_values(spark):
     rng = np.random.default_rng(9)
     y = rng.integers(0, 4, 4000)
