@@ -216,6 +216,20 @@ def test_passages_in_many_texts_leave_no_large_group_to_sort(documents, monkeypa
     assert sizes and max(sizes) <= 8
 
 
+def test_surroundings_are_sorted_a_few_anchors_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeats, "SORT_BYTES", 4_000)
+    together, find = [], repeats.repeated_starts
+    monkeypatch.setattr(repeats, "repeated_starts", lambda texts, *a: together.append(sum(map(len, texts))) or find(texts, *a))
+    texts = [bytes([65 + n % 50]) * 100 for n in range(200) for _ in range(2)]
+    zeros = pa.array([0] * len(texts))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(len(texts))), pa.array([n // 2 for n in range(len(texts))]), zeros, zeros, pa.array(texts, pa.binary())],
+        ["row", "anchor", "first", "back", "bytes"])
+    out = [b.to_pylist() for b in repeats._sort_groups(100)(iter([batch]))]
+    assert max(together) <= 2 * 4_000 and sum(together) == 100 * len(texts)
+    assert sorted(r["row"] for b in out for r in b) == list(range(len(texts)))
+
+
 def test_repeated_passages_match_brute_force(documents):
     rng = random.Random(5)
     passage = prose(rng, 30)
