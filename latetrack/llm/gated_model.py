@@ -49,14 +49,25 @@ def _step(p: Parameters, h: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ..
     return new + z * (h - new), z, r, new, own[:, 2 * width:]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _outputs(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Outputs less the largest of their row, all in one array: fresh memory costs more than the sums."""
+    x = h @ weights
+    x += bias
+    x -= x.max(1, keepdims=True)
+    return x
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+def _log_softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    x = _outputs(h, weights, bias)
+    x -= np.log(np.exp(x).sum(1, keepdims=True))
+    return x
+
+
+def _softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    x = _outputs(h, weights, bias)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
 
 
 def _by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,9 +81,9 @@ def _by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _log_probability(p: Parameters, h: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Natural log probability of each word after its state."""
-    out = _log_softmax(h @ p["classes"] + p["class_bias"])[np.arange(len(ids)), ids // CLASS_WORDS]
+    out = _log_softmax(h, p["classes"], p["class_bias"])[np.arange(len(ids)), ids // CLASS_WORDS]
     for kind, rows in _by_class(ids):
-        inside = _log_softmax(h[rows] @ p["words"][kind] + p["word_bias"][kind])
+        inside = _log_softmax(h[rows], p["words"][kind], p["word_bias"][kind])
         out[rows] += inside[np.arange(len(rows)), ids[rows] % CLASS_WORDS]
     return out
 
@@ -106,8 +117,11 @@ def score_documents(p: Parameters, ids: np.ndarray, first: np.ndarray, end_id: i
 
 
 def _gradients(p: Parameters, h: np.ndarray, before: np.ndarray, wanted: np.ndarray,
-               fresh: np.ndarray) -> tuple[Parameters, np.ndarray]:
-    """Gradients of the mean loss over one window (time by stream) and the state after it."""
+               fresh: np.ndarray, room: tuple[np.ndarray, ...]) -> tuple[Parameters, np.ndarray]:
+    """Gradients of the mean loss over one window (time by stream) and the state after it.
+
+    ``room`` holds the arrays that every window fills anew.
+    """
     steps, streams = wanted.shape
     width = h.shape[1]
     kept, states = [], []
@@ -119,19 +133,19 @@ def _gradients(p: Parameters, h: np.ndarray, before: np.ndarray, wanted: np.ndar
     grads = {k: np.zeros_like(v) for k, v in p.items()}
     flat, ids = np.concatenate(states), wanted.ravel()
     scale = np.float32(1 / len(ids))
-    miss = _softmax(flat @ p["classes"] + p["class_bias"])
+    miss = _softmax(flat, p["classes"], p["class_bias"])
     miss[np.arange(len(ids)), ids // CLASS_WORDS] -= 1
     miss *= scale
     grads["classes"], grads["class_bias"] = flat.T @ miss, miss.sum(0)
     d_flat = miss @ p["classes"].T
     for kind, rows in _by_class(ids):
-        miss = _softmax(flat[rows] @ p["words"][kind] + p["word_bias"][kind])
+        miss = _softmax(flat[rows], p["words"][kind], p["word_bias"][kind])
         miss[np.arange(len(rows)), ids[rows] % CLASS_WORDS] -= 1
         miss *= scale
         grads["words"][kind], grads["word_bias"][kind] = flat[rows].T @ miss, miss.sum(0)
         d_flat[rows] += miss @ p["words"][kind].T
     later = np.zeros((streams, width), np.float32)
-    d_inputs, d_recur = (np.empty((steps, streams, 3 * width), np.float32) for _ in range(2))
+    d_inputs, d_recur, cells = (x[:steps] for x in room)
     for t in reversed(range(steps)):
         old, z, r, new, own = kept[t]
         d = d_flat[t * streams:(t + 1) * streams] + later
@@ -142,7 +156,7 @@ def _gradients(p: Parameters, h: np.ndarray, before: np.ndarray, wanted: np.ndar
         d_inputs[t, :, 2 * width:], d_recur[t, :, 2 * width:] = d_new, d_new * r
         later = np.where(fresh[t][:, None], np.float32(0), d * z + d_recur[t] @ p["recur"].T)
     grads["recur"] = np.concatenate([k[0] for k in kept]).T @ d_recur.reshape(-1, 3 * width)
-    cells = before.reshape(-1, 1) * (3 * width) + np.arange(3 * width)
+    np.add(before[:, :, None] * (3 * width), np.arange(3 * width), out=cells)
     grads["inputs"] = np.bincount(cells.ravel(), d_inputs.ravel(), grads["inputs"].size).reshape(-1, 3 * width).astype(np.float32)
     return grads, h
 
@@ -161,9 +175,10 @@ def train(p: Parameters, ids: np.ndarray, end_id: int, rate: float = RATE) -> Pa
     before = np.vstack([np.full((1, streams), end_id), text[:-1]])
     h = np.zeros((streams, p["recur"].shape[0]), np.float32)
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+    room = tuple(np.empty((WINDOW, streams, 3 * h.shape[1]), kind) for kind in (np.float64, np.float32, np.int64))
     for n, at in enumerate(range(0, length, WINDOW), 1):
         prev = before[at:at + WINDOW]
-        grads, h = _gradients(p, h, prev, text[at:at + WINDOW], prev == end_id)
+        grads, h = _gradients(p, h, prev, text[at:at + WINDOW], prev == end_id, room)
         norm = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
         step = rate * np.sqrt(1 - 0.999 ** n) / (1 - 0.9 ** n)
         for k, g in grads.items():
