@@ -1,6 +1,8 @@
 """Streaming ingest, incremental bronze loads and CSV round trips on rows built here (all made up)."""
 
 import tempfile
+import uuid
+from pathlib import Path
 
 from latetrack.sources import layers
 from latetrack.sources.tables import RAW_SCHEMAS
@@ -228,3 +230,14 @@ def test_master_publish_writes_gold_tables_and_summary(spark, data_root):
     assert zips.count() == spark.read.parquet(f"{folder}/geolocation.parquet").select(
         "geolocation_zip_code_prefix").distinct().count()
     assert -3 <= summary["target_min"] <= summary["target_max"] <= 12
+
+
+def test_layers_store_ids_in_less_space_than_their_text(spark, tmp_path):
+    rows = [(uuid.UUID(int=n * 0x9E3779B97F4A7C15F39CC0605CEDC835 % 2**128).hex, "c", 1, "city", "SP") for n in range(20_000)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["shop_customers"]).coalesce(1).write.parquet(f"{tmp_path}/export")
+    layers.land_sources(spark, {"shop_customers": (f"{tmp_path}/export", "parquet")}, f"{tmp_path}/source")
+    layers.load_bronze(spark, {"shop_customers": spark.read.parquet(f"{tmp_path}/source/shop_customers")}, f"{tmp_path}/bronze")
+    layers.promote_to_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", ["shop_customers"])
+    for layer in ("source", "bronze", "silver"):
+        stored = sum(p.stat().st_size for p in Path(f"{tmp_path}/{layer}/shop_customers").glob("*.parquet"))
+        assert stored < 0.8 * 32 * len(rows), layer
