@@ -220,3 +220,20 @@ def test_selection_follows_from_the_ranks(spark):
     assert all(abs(r["mean_rank"] - (r["corr_rank"] + r["mi_rank"] + r["forest_rank"]) / 3) < 1e-12 for r in rows)
     assert [f for f, r in by.items() if r["selected"]] == ["x1", "x2"]
     assert by["flat"]["low_variance"] and by["flat"]["abs_corr"] is None and by["gone"]["null_count"] == 300 and not by["gone"]["low_variance"]
+
+
+def test_few_rows_are_compared_in_few_partitions(spark, monkeypatch):
+    df = spark.range(0, 1000, 1, 8)
+    assert mdl.in_few_parts(df, ["x1", "x2"]).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(mdl, "PART_VALUES", 500)
+    parts = mdl.in_few_parts(df, ["x1", "x2"])
+    assert parts.rdd.getNumPartitions() == 4 and parts.count() == 1000
+    monkeypatch.setattr(mdl, "PART_VALUES", 10)
+    assert mdl.in_few_parts(df, ["x1", "x2"]).rdd.getNumPartitions() == 8
+    # The comparison of trees runs on such rows.
+    data = mdl.zero_filled(_planted(spark, n=200)[0].repartition(8), ["x1", "x2"])
+    seen, keep = [], mdl.in_few_parts
+    monkeypatch.setattr(mdl, "PART_VALUES", 1 << 19)
+    monkeypatch.setattr(mdl, "in_few_parts", lambda *a: seen.append(keep(*a)) or seen[-1])
+    mdl.cross_validate(data, ["x1", "x2"], {"trees": lambda: mdl.gbt({"n_estimators": 2, "max_depth": 2})})
+    assert [p.rdd.getNumPartitions() for p in seen] == [1]
