@@ -50,29 +50,33 @@ def _step(p: Parameters, h: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _outputs(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Outputs less the largest of their row, all in one array: fresh memory costs more than the sums."""
-    x = h @ weights
-    x += bias
-    x -= x.max(1, keepdims=True)
+    """Outputs (output by row) less the largest of their row, all in one array: fresh memory costs more than the sums."""
+    x = weights.T @ h.T
+    x += bias[:, None]
+    x -= x.max(0)
     return x
 
 
-def _log_softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+def _log_softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Log probability of the one wanted output of every row."""
     x = _outputs(h, weights, bias)
-    x -= np.log(np.exp(x).sum(1, keepdims=True))
-    return x
+    out = x[wanted, np.arange(len(wanted))]
+    np.exp(x, out=x)
+    return out - np.log(x.sum(0))
 
 
-def _softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+def _misses(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, wanted: np.ndarray, scale: np.float32) -> np.ndarray:
+    """Probabilities (output by row) less one for the wanted output, times ``scale``."""
     x = _outputs(h, weights, bias)
     np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
+    x *= scale / x.sum(0)
+    x[wanted, np.arange(len(wanted))] -= scale
     return x
 
 
 def _by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of ``ids`` grouped by word class."""
-    of_class = ids // CLASS_WORDS
+    of_class = (ids // CLASS_WORDS).astype(np.int16)  # short numbers sort fastest
     order = np.argsort(of_class, kind="stable")
     kinds, first = np.unique(of_class[order], return_index=True)
     for kind, rows in zip(kinds, np.split(order, first[1:]), strict=True):
@@ -81,10 +85,9 @@ def _by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _log_probability(p: Parameters, h: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Natural log probability of each word after its state."""
-    out = _log_softmax(h, p["classes"], p["class_bias"])[np.arange(len(ids)), ids // CLASS_WORDS]
+    out = _log_softmax(h, p["classes"], p["class_bias"], ids // CLASS_WORDS)
     for kind, rows in _by_class(ids):
-        inside = _log_softmax(h[rows], p["words"][kind], p["word_bias"][kind])
-        out[rows] += inside[np.arange(len(rows)), ids[rows] % CLASS_WORDS]
+        out[rows] += _log_softmax(h[rows], p["words"][kind], p["word_bias"][kind], ids[rows] % CLASS_WORDS)
     return out
 
 
@@ -124,40 +127,57 @@ def _gradients(p: Parameters, h: np.ndarray, before: np.ndarray, wanted: np.ndar
     """
     steps, streams = wanted.shape
     width = h.shape[1]
-    kept, states = [], []
+    old, z, r, new, own, states, errors = (x[:steps] for x in room)
     for t in range(steps):
-        h = np.where(fresh[t][:, None], np.float32(0), h)
-        kept.append((h, *(step := _step(p, h, before[t]))[1:]))
-        h = step[0]
-        states.append(h)
+        np.multiply(h, ~fresh[t][:, None], out=old[t])
+        h, z[t], r[t], new[t], own[t] = _step(p, old[t], before[t])
+        states[t] = h
     grads = {k: np.zeros_like(v) for k, v in p.items()}
-    flat, ids = np.concatenate(states), wanted.ravel()
+    flat, ids = states.reshape(-1, width), wanted.ravel()
     scale = np.float32(1 / len(ids))
-    miss = _softmax(flat, p["classes"], p["class_bias"])
-    miss[np.arange(len(ids)), ids // CLASS_WORDS] -= 1
-    miss *= scale
-    grads["classes"], grads["class_bias"] = flat.T @ miss, miss.sum(0)
-    d_flat = miss @ p["classes"].T
+    miss = _misses(flat, p["classes"], p["class_bias"], ids // CLASS_WORDS, scale)
+    grads["classes"], grads["class_bias"] = (miss @ flat).T, miss.sum(1)
+    d_flat = miss.T @ p["classes"].T
     for kind, rows in _by_class(ids):
-        miss = _softmax(flat[rows], p["words"][kind], p["word_bias"][kind])
-        miss[np.arange(len(rows)), ids[rows] % CLASS_WORDS] -= 1
-        miss *= scale
-        grads["words"][kind], grads["word_bias"][kind] = flat[rows].T @ miss, miss.sum(0)
-        d_flat[rows] += miss @ p["words"][kind].T
-    later = np.zeros((streams, width), np.float32)
-    d_inputs, d_recur, cells = (x[:steps] for x in room)
+        some = flat[rows]
+        miss = _misses(some, p["words"][kind], p["word_bias"][kind], ids[rows] % CLASS_WORDS, scale)
+        grads["words"][kind], grads["word_bias"][kind] = (miss @ some).T, miss.sum(1)
+        d_flat[rows] += miss.T @ p["words"][kind].T
+    # What an error at a state becomes at the candidate and at both gates, for the whole window at once.
+    first = old.reshape(-1, width)
+    own *= r
+    own *= 1 - r
+    to_z = old - new
+    to_z *= z
+    new *= new
+    np.subtract(1, new, out=new)
+    keep = 1 - z
+    to_z *= keep
+    new *= keep
+    later, back = np.zeros((streams, width), np.float32), np.ascontiguousarray(p["recur"].T)
+    d_flat = d_flat.reshape(steps, streams, width)
+    # Errors at the candidate, both gates and the candidate's recurrent part lie side by side: the inputs
+    # see the first three, the recurrent weights the last three.
     for t in reversed(range(steps)):
-        old, z, r, new, own = kept[t]
-        d = d_flat[t * streams:(t + 1) * streams] + later
-        d_new = d * (1 - z) * (1 - new * new)
-        d_z, d_r = d * (old - new) * z * (1 - z), d_new * own * r * (1 - r)
-        d_inputs[t, :, :width] = d_recur[t, :, :width] = d_z
-        d_inputs[t, :, width:2 * width] = d_recur[t, :, width:2 * width] = d_r
-        d_inputs[t, :, 2 * width:], d_recur[t, :, 2 * width:] = d_new, d_new * r
-        later = np.where(fresh[t][:, None], np.float32(0), d * z + d_recur[t] @ p["recur"].T)
-    grads["recur"] = np.concatenate([k[0] for k in kept]).T @ d_recur.reshape(-1, 3 * width)
-    np.add(before[:, :, None] * (3 * width), np.arange(3 * width), out=cells)
-    grads["inputs"] = np.bincount(cells.ravel(), d_inputs.ravel(), grads["inputs"].size).reshape(-1, 3 * width).astype(np.float32)
+        d, e = d_flat[t], errors[t]
+        d += later
+        d_new = d * new[t]
+        e[:, :width] = d_new
+        np.multiply(d, to_z[t], out=e[:, width:2 * width])
+        np.multiply(d_new, own[t], out=e[:, 2 * width:3 * width])
+        np.multiply(d_new, r[t], out=e[:, 3 * width:])
+        d *= z[t]
+        later = e[:, width:] @ back
+        later += d
+        later *= ~fresh[t][:, None]
+    errors = errors.reshape(-1, 4 * width)
+    grads["recur"] = first.T @ errors[:, width:]
+    ids = before.ravel()
+    for kind, rows in _by_class(ids):
+        chosen = np.zeros((CLASS_WORDS, len(rows)), np.float32)
+        chosen[ids[rows] % CLASS_WORDS, np.arange(len(rows))] = 1
+        found, at = chosen @ errors[rows, :3 * width], slice(kind * CLASS_WORDS, (kind + 1) * CLASS_WORDS)
+        grads["inputs"][at, :2 * width], grads["inputs"][at, 2 * width:] = found[:, width:], found[:, :width]
     return grads, h
 
 
@@ -175,7 +195,7 @@ def train(p: Parameters, ids: np.ndarray, end_id: int, rate: float = RATE) -> Pa
     before = np.vstack([np.full((1, streams), end_id), text[:-1]])
     h = np.zeros((streams, p["recur"].shape[0]), np.float32)
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    room = tuple(np.empty((WINDOW, streams, 3 * h.shape[1]), kind) for kind in (np.float64, np.float32, np.int64))
+    room = tuple(np.empty((WINDOW, streams, k * h.shape[1]), np.float32) for k in (1, 1, 1, 1, 1, 1, 4))
     for n, at in enumerate(range(0, length, WINDOW), 1):
         prev = before[at:at + WINDOW]
         grads, h = _gradients(p, h, prev, text[at:at + WINDOW], prev == end_id, room)

@@ -357,3 +357,30 @@ def test_resampling_prefers_the_target(spark, documents):
     out = resampling.resample(documents(good + bad + ODD), trusted, keep_share=0.5).collect()
     kept = [r["doc_id"] for r in out if r["kept"]]
     assert len(out) == 125 and len(kept) == 62 and sum(i < 60 for i in kept) == 60
+
+
+def test_word_model_gradients_follow_its_loss():
+    """Every kind of weight is moved a little; documents end inside the window, and the last one stays open."""
+    from latetrack.llm import gated_model
+    rng = np.random.default_rng(5)
+    p = {k: v.astype(np.float64) for k, v in gated_model.initial_parameters(rng.integers(1, 50, 100), width=4).items()}
+    p = {k: v + rng.normal(0, 0.3, v.shape) for k, v in p.items()}
+    text = rng.integers(0, 100, (7, 3))
+    text[3, 1] = 0
+    before = np.vstack([np.zeros((1, 3), int), text[:-1]])
+    room = tuple(np.empty((7, 3, 4 * k)) for k in (1, 1, 1, 1, 1, 1, 4))
+
+    def loss(p):
+        h, total = np.zeros((3, 4)), 0.0
+        for was, word in zip(before, text):
+            h = gated_model._step(p, np.where((was == 0)[:, None], 0, h), was)[0]
+            total -= gated_model._log_probability(p, h, word).sum()
+        return total / text.size
+
+    grads, _ = gated_model._gradients(p, np.zeros((3, 4)), before, text, before == 0, room)
+    for name, g in grads.items():
+        place = np.unravel_index(np.argmax(np.abs(g)), g.shape)
+        up, down = ({k: v.copy() for k, v in p.items()} for _ in range(2))
+        up[name][place] += 1e-4
+        down[name][place] -= 1e-4
+        assert abs((loss(up) - loss(down)) / 2e-4 - g[place]) < 1e-5, name
