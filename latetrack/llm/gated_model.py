@@ -16,6 +16,8 @@ CLASS_WORDS = 64
 WINDOW = 32
 STREAMS = 256
 RATE = 0.02
+# Outputs of so many words are worked out together; more would not stay in the processor's cache.
+OUTPUT_ROWS = 1 << 13
 Parameters = dict[str, np.ndarray]
 
 
@@ -114,7 +116,9 @@ def score_documents(p: Parameters, ids: np.ndarray, first: np.ndarray, end_id: i
                 states.append(h)
                 wanted.append(before)
                 owner.append(np.arange(live))
-            logp = _log_probability(p, np.concatenate(states), np.concatenate(wanted))
+            h_all, ids_all = np.concatenate(states), np.concatenate(wanted)
+            logp = np.concatenate([_log_probability(p, h_all[k:k + OUTPUT_ROWS], ids_all[k:k + OUTPUT_ROWS])
+                                   for k in range(0, len(ids_all), OUTPUT_ROWS)])
             out[docs] += np.bincount(np.concatenate(owner), logp, len(docs))
     return out
 
