@@ -1,24 +1,25 @@
 """A small gated recurrent word model in numpy with a class-factored output.
 
 Words are numbered by frequency and cut into classes of ``CLASS_WORDS``. The output first picks a
-class and then a word in it, so a step costs two short softmaxes. Output biases start at the corpus
+class and then a word in it, so a step costs two short softmaxes. The word ``ALONE``, which stands for
+all rare words and is about half of a text, has a class to itself and needs only the first. Output biases start at the corpus
 frequencies: an untrained model is the unigram model, and training only adds context.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 WIDTH = 32
 CLASS_WORDS = 64
+ALONE = 1
 WINDOW = 32
 STREAMS = 256
 RATE = 0.02
 # Outputs of so many words are worked out together; more would not stay in the processor's cache.
 OUTPUT_ROWS = 1 << 13
 Parameters = dict[str, np.ndarray]
+Spans = list[tuple[int, slice]]
 
 
 def initial_parameters(counts: np.ndarray, width: int = WIDTH, seed: int = 3) -> Parameters:
@@ -27,69 +28,88 @@ def initial_parameters(counts: np.ndarray, width: int = WIDTH, seed: int = 3) ->
     words = -(-len(counts) // CLASS_WORDS) * CLASS_WORDS
     share = np.full(words, 1e-12)
     share[:len(counts)] = counts
-    share = (share / share.sum()).reshape(-1, CLASS_WORDS)
+    share /= share.sum()
+    alone, share[ALONE] = share[ALONE], 1e-12
+    share = share.reshape(-1, CLASS_WORDS)
     of_class = share.sum(1, keepdims=True)
 
     def small(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.1, shape).astype(np.float32)
 
-    return {"inputs": small(words, 3 * width), "recur": small(width, 3 * width), "classes": small(width, len(share)),
-            "class_bias": np.log(of_class[:, 0]).astype(np.float32), "words": small(len(share), width, CLASS_WORDS),
+    return {"inputs": small(words, 3 * width), "recur": small(width, 3 * width), "classes": small(width, len(share) + 1),
+            "class_bias": np.log(np.append(of_class, alone)).astype(np.float32), "words": small(len(share), width, CLASS_WORDS),
             "word_bias": np.log(share / of_class).astype(np.float32)}
 
 
-def _gate(x: np.ndarray) -> np.ndarray:
-    return np.float32(0.5) * np.tanh(np.float32(0.5) * x) + np.float32(0.5)
-
-
 def _step(p: Parameters, h: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     width = h.shape[1]
-    given, own = p["inputs"][ids], h @ p["recur"]
-    gates = _gate(given[:, :2 * width] + own[:, :2 * width])
+    given, gates, own = p["inputs"].take(ids, 0), h @ p["recur"][:, :2 * width], h @ p["recur"][:, 2 * width:]
+    gates += given[:, :2 * width]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
     z, r = gates[:, :width], gates[:, width:]
-    new = np.tanh(given[:, 2 * width:] + r * own[:, 2 * width:])
-    return new + z * (h - new), z, r, new, own[:, 2 * width:]
+    new = r * own
+    new += given[:, 2 * width:]
+    np.tanh(new, out=new)
+    after = h - new
+    after *= z
+    after += new
+    return after, z, r, new, own
+
+
+def _class_outputs(p: Parameters, h: np.ndarray) -> np.ndarray:
+    """Outputs (class by row) after every state."""
+    x = p["classes"].T @ h.T
+    x += p["class_bias"][:, None]
+    return x
 
 
-def _outputs(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Outputs (output by row) less the largest of their row, all in one array: fresh memory costs more than the sums."""
-    x = weights.T @ h.T
-    x += bias[:, None]
-    x -= x.max(0)
+def _word_outputs(p: Parameters, h: np.ndarray, spans: Spans) -> np.ndarray:
+    """Outputs (word by row) within the class of every row; rows of one class lie side by side."""
+    x = np.empty((CLASS_WORDS, len(h)), h.dtype)
+    for kind, at in spans:
+        np.matmul(p["words"][kind].T, h[at].T, out=x[:, at])
+        x[:, at] += p["word_bias"][kind][:, None]
     return x
 
 
-def _log_softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Log probability of the one wanted output of every row."""
-    x = _outputs(h, weights, bias)
+def _log_softmax(x: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Log probability of the one wanted output of every row; ``x`` is used up."""
+    x -= x.max(0)
     out = x[wanted, np.arange(len(wanted))]
     np.exp(x, out=x)
     return out - np.log(x.sum(0))
 
 
-def _misses(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, wanted: np.ndarray, scale: np.float32) -> np.ndarray:
-    """Probabilities (output by row) less one for the wanted output, times ``scale``."""
-    x = _outputs(h, weights, bias)
+def _misses(x: np.ndarray, wanted: np.ndarray, scale: np.float32) -> np.ndarray:
+    """Outputs turned into probabilities less one for the wanted output, times ``scale``, in place."""
+    x -= x.max(0)
     np.exp(x, out=x)
     x *= scale / x.sum(0)
     x[wanted, np.arange(len(wanted))] -= scale
     return x
 
 
-def _by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of ``ids`` grouped by word class."""
-    of_class = (ids // CLASS_WORDS).astype(np.int16)  # short numbers sort fastest
+def _classes(p: Parameters, ids: np.ndarray) -> np.ndarray:
+    """The class of every word; the one of ``ALONE`` comes last."""
+    return np.where(ids == ALONE, len(p["words"]), ids // CLASS_WORDS).astype(np.int16)  # short numbers sort fastest
+
+
+def _by_class(p: Parameters, of_class: np.ndarray) -> tuple[np.ndarray, Spans]:
+    """Positions of all words but ``ALONE`` in the order of their classes, and where each class lies among them."""
     order = np.argsort(of_class, kind="stable")
-    kinds, first = np.unique(of_class[order], return_index=True)
-    for kind, rows in zip(kinds, np.split(order, first[1:]), strict=True):
-        yield int(kind), rows
+    first = np.searchsorted(of_class[order], np.arange(len(p["words"]) + 1, dtype=np.int16))
+    return order[:first[-1]], [(int(k), slice(first[k], first[k + 1])) for k in np.flatnonzero(np.diff(first))]
 
 
 def _log_probability(p: Parameters, h: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Natural log probability of each word after its state."""
-    out = _log_softmax(h, p["classes"], p["class_bias"], ids // CLASS_WORDS)
-    for kind, rows in _by_class(ids):
-        out[rows] += _log_softmax(h[rows], p["words"][kind], p["word_bias"][kind], ids[rows] % CLASS_WORDS)
+    of_class = _classes(p, ids)
+    out = _log_softmax(_class_outputs(p, h), of_class)
+    order, spans = _by_class(p, of_class)
+    out[order] += _log_softmax(_word_outputs(p, h.take(order, 0), spans), ids[order] % CLASS_WORDS)
     return out
 
 
@@ -133,22 +153,25 @@ def _gradients(p: Parameters, h: np.ndarray, before: np.ndarray, wanted: np.ndar
     width = h.shape[1]
     old, z, r, new, own, states, errors = (x[:steps] for x in room)
     for t in range(steps):
-        np.multiply(h, ~fresh[t][:, None], out=old[t])
+        old[t] = h
+        old[t][fresh[t]] = 0
         h, z[t], r[t], new[t], own[t] = _step(p, old[t], before[t])
         states[t] = h
     grads = {k: np.zeros_like(v) for k, v in p.items()}
     flat, ids = states.reshape(-1, width), wanted.ravel()
     scale = np.float32(1 / len(ids))
-    miss = _misses(flat, p["classes"], p["class_bias"], ids // CLASS_WORDS, scale)
+    of_class = _classes(p, ids)
+    miss = _misses(_class_outputs(p, flat), of_class, scale)
     grads["classes"], grads["class_bias"] = (miss @ flat).T, miss.sum(1)
     d_flat = miss.T @ p["classes"].T
-    for kind, rows in _by_class(ids):
-        some = flat[rows]
-        miss = _misses(some, p["words"][kind], p["word_bias"][kind], ids[rows] % CLASS_WORDS, scale)
-        grads["words"][kind], grads["word_bias"][kind] = (miss @ some).T, miss.sum(1)
-        d_flat[rows] += miss.T @ p["words"][kind].T
+    order, spans = _by_class(p, of_class)
+    some = flat.take(order, 0)
+    miss, d_some = _misses(_word_outputs(p, some, spans), ids[order] % CLASS_WORDS, scale), np.empty_like(some)
+    for kind, at in spans:
+        grads["words"][kind], grads["word_bias"][kind] = (miss[:, at] @ some[at]).T, miss[:, at].sum(1)
+        np.matmul(miss[:, at].T, p["words"][kind].T, out=d_some[at])
+    d_flat[order] += d_some
     # What an error at a state becomes at the candidate and at both gates, for the whole window at once.
-    first = old.reshape(-1, width)
     own *= r
     own *= 1 - r
     to_z = old - new
@@ -173,15 +196,19 @@ def _gradients(p: Parameters, h: np.ndarray, before: np.ndarray, wanted: np.ndar
         d *= z[t]
         later = e[:, width:] @ back
         later += d
-        later *= ~fresh[t][:, None]
+        later[fresh[t]] = 0
+        grads["recur"] += old[t].T @ e[:, width:]
     errors = errors.reshape(-1, 4 * width)
-    grads["recur"] = first.T @ errors[:, width:]
     ids = before.ravel()
-    for kind, rows in _by_class(ids):
-        chosen = np.zeros((CLASS_WORDS, len(rows)), np.float32)
-        chosen[ids[rows] % CLASS_WORDS, np.arange(len(rows))] = 1
-        found, at = chosen @ errors[rows, :3 * width], slice(kind * CLASS_WORDS, (kind + 1) * CLASS_WORDS)
-        grads["inputs"][at, :2 * width], grads["inputs"][at, 2 * width:] = found[:, width:], found[:, :width]
+    order, spans = _by_class(p, _classes(p, ids))
+    some, chosen = errors.take(order, 0), np.zeros((CLASS_WORDS, len(order)), errors.dtype)
+    chosen[ids[order] % CLASS_WORDS, np.arange(len(order))] = 1
+    found = np.zeros((len(p["words"]), CLASS_WORDS, 3 * width), errors.dtype)
+    for kind, at in spans:
+        np.matmul(chosen[:, at], some[at, :3 * width], out=found[kind])
+    found = found.reshape(-1, 3 * width)
+    found[ALONE] = (ids == ALONE).astype(errors.dtype) @ errors[:, :3 * width]
+    grads["inputs"][:, :2 * width], grads["inputs"][:, 2 * width:] = found[:, width:], found[:, :width]
     return grads, h
 
 
@@ -203,11 +230,19 @@ def train(p: Parameters, ids: np.ndarray, end_id: int, rate: float = RATE) -> Pa
     for n, at in enumerate(range(0, length, WINDOW), 1):
         prev = before[at:at + WINDOW]
         grads, h = _gradients(p, h, prev, text[at:at + WINDOW], prev == end_id, room)
-        norm = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
-        step = rate * np.sqrt(1 - 0.999 ** n) / (1 - 0.9 ** n)
+        norm = np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values()))
+        # Both running means are kept as plain sums; their factors 0.1 and 0.001 are part of the step.
+        step = rate * np.sqrt(1 - 0.999 ** n) / (1 - 0.9 ** n) * 0.1 / np.sqrt(0.001)
         for k, g in grads.items():
             g *= np.float32(min(1.0, 1.0 / max(norm, 1e-9)))
-            first[k] += np.float32(0.1) * (g - first[k])
-            second[k] += np.float32(0.001) * (g * g - second[k])
-            p[k] -= np.float32(step) * first[k] / (np.sqrt(second[k]) + np.float32(1e-6))
+            first[k] *= np.float32(0.9)
+            first[k] += g
+            g *= g
+            second[k] *= np.float32(0.999)
+            second[k] += g
+            np.sqrt(second[k], out=g)
+            g += np.float32(1e-6 / np.sqrt(0.001))
+            np.divide(first[k], g, out=g)
+            g *= np.float32(step)
+            p[k] -= g
     return p

@@ -24,11 +24,11 @@ FOLDS, HELD_FOLD = 7, 2
 # Counts of at most this many frequent words travel to every executor; others are joined.
 FREQUENT_WORDS = 1 << 18
 MODEL_WORDS = 2_048
-END, OTHER = 0, 1
+END, OTHER = 0, gated_model.ALONE
 # The rounds divide all training documents among them; each splits its own over shards and averages.
 ROUNDS = 2
 SHARD_TOKENS = 1 << 20
-# So many parameter sets are added up together, and at most so many reach the driver.
+# So many parameter sets are averaged together, and at most so many reach the driver.
 SETS_TOGETHER = 16
 FLUSH_WORDS = 1 << 22
 
@@ -119,24 +119,31 @@ def _training_ids(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Itera
         yield np.concatenate(held)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the parameter sets of one task, which are weighted by the tokens they have seen."""
-    seen, total = 0, {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            seen += row.pop("seen")
-            for k, v in row.items():
-                total[k] = total.get(k, 0.0) + np.frombuffer(v)
-    if seen:
-        yield pa.RecordBatch.from_arrays([pa.array([seen]), *[pa.array([v.tobytes()], pa.binary()) for v in total.values()]],
-                                         ["seen", *total])
+def _as_row(seen: int, p: Parameters) -> pa.RecordBatch:
+    """One parameter set and the tokens it has seen; single precision, as the model has it, halves what is shuffled."""
+    return pa.RecordBatch.from_arrays([pa.array([seen]), *[pa.array([p[k].astype(np.float32).tobytes()], pa.binary()) for k in sorted(p)]],
+                                      ["seen", *sorted(p)])
+
+
+def _mean(rows: list[dict]) -> tuple[int, Parameters]:
+    """The mean of parameter sets by the tokens they have seen, flat and in double precision, and all those tokens."""
+    seen = sum(r["seen"] for r in rows)
+    return seen, {k: sum(np.frombuffer(r[k], np.float32).astype(np.float64) * r["seen"] for r in rows) / seen
+                  for k in rows[0] if k != "seen"}
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one parameter set of those of one task."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    if rows:
+        yield _as_row(*_mean(rows))
 
 
 def train_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Parameters:
     """Train once on every document, in parallel shards whose weights are averaged after each round.
 
     The number of shards grows with the tokens. A task reads its documents batch by batch, and
-    parameter sets are added up on the cluster until a few are left for the driver.
+    parameter sets are averaged on the cluster until a few are left for the driver.
     """
     shards = max(1, -(-words.tokens // (rounds * SHARD_TOKENS)))
     p = gated_model.initial_parameters(words.model_counts)
@@ -151,23 +158,22 @@ def train_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Par
                 own = gated_model.train(own, ids, END)
                 seen += len(ids)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), *[pa.array([(own[k].astype(np.float64) * seen).tobytes()], pa.binary()) for k in sorted(own)]],
-                                                 ["seen", *sorted(own)])
+                yield _as_row(seen, own)
 
         picked = docs.where(turn_of == turn).select("doc_id", "text")
         fields = ", ".join(f"{k} binary" for k in sorted(p))
         schema = f"seen long, {fields}"
         sums = (picked.repartition(shards, F.xxhash64("doc_id", "text")).select("text").mapInArrow(run, schema)
-                .coalesce(shards).mapInArrow(_add_up, schema))
+                .coalesce(shards).mapInArrow(_average, schema))
         left = shards
         while left > SETS_TOGETHER:
             left = -(-left // SETS_TOGETHER)
-            sums = sums.repartition(left).sortWithinPartitions("seen", "recur").mapInArrow(_add_up, schema)
+            sums = sums.repartition(left).sortWithinPartitions("seen", "recur").mapInArrow(_average, schema)
         found = sums.collect()
         if found:
             found.sort(key=lambda r: (r["seen"], r["recur"]))  # one order, one rounding
-            seen = sum(r["seen"] for r in found)
-            p = {k: (sum(np.frombuffer(r[k]) for r in found) / seen).reshape(v.shape).astype(np.float32) for k, v in p.items()}
+            _, means = _mean([r.asDict() for r in found])
+            p = {k: means[k].reshape(v.shape).astype(np.float32) for k, v in p.items()}
     return p
 
 

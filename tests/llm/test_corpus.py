@@ -384,3 +384,15 @@ def test_word_model_gradients_follow_its_loss():
         up[name][place] += 1e-4
         down[name][place] -= 1e-4
         assert abs((loss(up) - loss(down)) / 2e-4 - g[place]) < 1e-5, name
+
+
+def test_rare_words_need_no_second_choice():
+    """All words of the model share one probability; the stand-in for rare words depends on the classes alone."""
+    from latetrack.llm import gated_model
+    p = gated_model.initial_parameters(np.arange(1, 129), width=4)
+    h, ids = np.full((128, 4), 0.5, np.float32), np.arange(128)
+    before = gated_model._log_probability(p, h, ids)
+    assert np.exp(before).sum() == pytest.approx(1, abs=1e-5)
+    p["words"] = p["words"] + np.random.default_rng(1).normal(0, 1, p["words"].shape).astype(np.float32)
+    after = gated_model._log_probability(p, h, ids)
+    assert after[gated_model.ALONE] == before[gated_model.ALONE] and (after != before).sum() > 100
